@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialcart.operators import dedupe
 from trialcart.operators.demographics import demographic_levels, household_ordinals
 from trialcart.operators.promotions import category_promotions
-from trialcart.plans import category, exploration, screening
+from trialcart.plans import category, exploration, reviews, screening
 from trialcart.session import table_path
 from trialcart.sources.tables import retail_tables
 
@@ -131,3 +131,31 @@ def category_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return category.label_balance(retail_tables(spark, data_dir))
+
+
+def line_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category.line_indicators(category.marketing_rows(retail_tables(spark, data_dir)))
+
+
+def indicator_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category.indicator_vocabulary(retail_tables(spark, data_dir))
+
+
+def label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category.label_crosstab(retail_tables(spark, data_dir), "AGE_DESC")
+
+
+def label_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category.label_feature_means(retail_tables(spark, data_dir))
+
+
+def weekly_sales_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.weekly_sales_review(retail_tables(spark, data_dir))
+
+
+def purchase_cycle_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.purchase_cycle_review(retail_tables(spark, data_dir))
+
+
+def cycle_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.cycle_histogram(retail_tables(spark, data_dir))

@@ -159,3 +159,115 @@ FROM kept GROUP BY first_purchase"""
 
 HOUSEHOLD_ORDINALS_SQL = "WITH " + q.ORDINALS + """
 SELECT household_key, age_ordinal, income_ordinal, hhsize_ordinal FROM ords"""
+
+
+# ---------------------------------------------------------------- indicators
+MARKETING_FAMILIES = {
+    "display": F.when(F.col("display") != "0", F.col("display")),
+    "mailer": F.when(F.col("mailer") != "0", F.col("mailer")),
+    "campaign": F.col("CAMPAIGN").cast("string"),
+    "description": F.col("DESCRIPTION"),
+}
+
+
+def marketing_rows(t: RetailTables, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """Promoted rows with the active campaign attached (the marketing side of the category table)."""
+    from trialcart.operators.campaigns import with_active_campaign
+    return with_active_campaign(promoted_rows(t, categories), t.product, t.coupon, t.campaign_desc,
+                                t.campaign_table, categories)
+
+
+def line_indicators(rows: DataFrame) -> DataFrame:
+    """(ROW_ID, family, level) for every set marketing indicator of each row."""
+    from trialcart.operators.encode import long_levels
+    return long_levels(rows, MARKETING_FAMILIES, key="ROW_ID")
+
+
+def indicator_levels(rows: DataFrame, demographics: DataFrame) -> DataFrame:
+    """(family, level) observed on the category rows: marketing levels of the rows and demographic
+    levels of the households that have rows, without the unknown baselines."""
+    from trialcart.operators.demographics import demographic_levels
+    from trialcart.operators.encode import long_levels
+    marketing = long_levels(rows, MARKETING_FAMILIES)
+    households = demographics.join(rows.select("household_key"), "household_key", "left_semi")
+    return marketing.unionByName(demographic_levels(households).select("family", "level"))
+
+
+def indicator_vocabulary(t: RetailTables, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    from trialcart.operators.encode import vocabulary
+    return vocabulary(indicator_levels(marketing_rows(t, categories), t.demographics))
+
+
+# ---------------------------------------------------------------- label contrasts
+def known_band_rows(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
+    """Rows after the warm-up cut whose household has one of the known age bands, with demographics."""
+    rows = model_rows(t, categories, through_week)
+    return rows.join(t.demographics, "household_key").filter(known_age())
+
+
+def label_crosstab(t: RetailTables, attribute: str = "AGE_DESC", categories=DEFAULT_CATEGORIES,
+                   through_week: int = 30) -> DataFrame:
+    from trialcart.operators.aggregates import crosstab_share
+    return crosstab_share(known_band_rows(t, categories, through_week), attribute, "first_purchase").select(
+        "first_purchase", "value", "rows", "share")
+
+
+CONTRAST_FEATURES = ["shelf_price", "pct_disc", "pct_retail_disc", "pct_coupon_disc", "age_ordinal",
+                     "income_ordinal", "hhsize_ordinal"]
+
+
+def label_feature_means(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
+    from trialcart.operators.aggregates import means_by_label
+    rows = known_band_rows(t, categories, through_week).withColumns(ordinal_columns())
+    return means_by_label(rows, "first_purchase", CONTRAST_FEATURES)
+
+
+_DEMO_UNION = "\nUNION ALL ".join(
+    f"SELECT household_key, '{fam}' AS family, {col} AS level FROM {{src}} WHERE {col} IS NOT NULL"
+    + (f" AND {col} <> '{base}'" if base else "")
+    for fam, col, base in [("age", "AGE_DESC", None), ("income", "INCOME_DESC", None),
+                           ("hhsize", "HOUSEHOLD_SIZE_DESC", None), ("marital_status", "MARITAL_STATUS_CODE", "U"),
+                           ("homeowner", "HOMEOWNER_DESC", "Unknown"), ("hhcomp", "HH_COMP_DESC", "Unknown"),
+                           ("kid_category", "KID_CATEGORY_DESC", None)])
+
+DEMOGRAPHIC_INDICATORS_SQL = _DEMO_UNION.format(src="hh_demographic")
+
+_MARKETING = q.category_ctes(DEFAULT_CATEGORIES, q.PROMO, q.elig(DEFAULT_CATEGORIES), q.ACTIVE) + """,
+mk AS (
+  SELECT r.ROW_ID, r.household_key, p.display, p.mailer, a.CAMPAIGN, a.DESCRIPTION
+  FROM cat_rows r
+  LEFT JOIN promo p ON r.PRODUCT_ID = p.PRODUCT_ID AND r.STORE_ID = p.STORE_ID AND r.WEEK_NO = p.WEEK_NO
+  LEFT JOIN act_desc a ON r.ROW_ID = a.ROW_ID),
+li AS (
+  SELECT ROW_ID, 'display' AS family, display AS level FROM mk WHERE display IS NOT NULL AND display <> '0'
+  UNION ALL SELECT ROW_ID, 'mailer', mailer FROM mk WHERE mailer IS NOT NULL AND mailer <> '0'
+  UNION ALL SELECT ROW_ID, 'campaign', CAST(CAMPAIGN AS VARCHAR) FROM mk WHERE CAMPAIGN IS NOT NULL
+  UNION ALL SELECT ROW_ID, 'description', DESCRIPTION FROM mk WHERE DESCRIPTION IS NOT NULL)"""
+
+LINE_INDICATORS_SQL = _MARKETING + "\nSELECT ROW_ID, family, level FROM li"
+
+INDICATOR_VOCABULARY_SQL = _MARKETING + """,
+hh AS (SELECT * FROM hh_demographic WHERE household_key IN (SELECT household_key FROM cat_rows)),
+demo AS (""" + _DEMO_UNION.format(src="hh") + """),
+lv AS (SELECT DISTINCT family, level FROM li UNION SELECT DISTINCT family, level FROM demo)
+SELECT family, level, CAST(row_number() OVER (PARTITION BY family ORDER BY
+    CASE WHEN family = 'campaign' THEN CAST(level AS BIGINT) END NULLS LAST, level) - 1 AS INTEGER) AS position
+FROM lv"""
+
+_KNOWN = q.category_ctes(DEFAULT_CATEGORIES, q.ORDINALS) + """,
+kb AS (
+  SELECT r.*, d.AGE_DESC, d.INCOME_DESC, d.HOUSEHOLD_SIZE_DESC, d.MARITAL_STATUS_CODE, d.HOMEOWNER_DESC,
+         d.HH_COMP_DESC, d.KID_CATEGORY_DESC, o.age_ordinal, o.income_ordinal, o.hhsize_ordinal
+  FROM cat_rows r JOIN hh_demographic d ON r.household_key = d.household_key
+  JOIN ords o ON r.household_key = o.household_key
+  WHERE r.WEEK_NO > 30 AND d.AGE_DESC IN ('19-24', '25-34', '35-44', '45-54', '55-64', '65+'))"""
+
+LABEL_CROSSTAB_SQL = _KNOWN + """,
+cells AS (SELECT first_purchase, CAST(AGE_DESC AS VARCHAR) AS value, count(*) AS rows FROM kb
+          WHERE AGE_DESC IS NOT NULL GROUP BY 1, 2)
+SELECT first_purchase, value, rows, rows / sum(rows) OVER (PARTITION BY first_purchase) AS share FROM cells"""
+
+LABEL_FEATURE_MEANS_SQL = _KNOWN + ",\nm AS (\n" + "\nUNION ALL ".join(
+    f"SELECT '{f}' AS feature, avg({f}) FILTER (WHERE first_purchase) AS mean_true, "
+    f"avg({f}) FILTER (WHERE NOT first_purchase) AS mean_false FROM kb" for f in CONTRAST_FEATURES) + """)
+SELECT feature, mean_true, mean_false, mean_true - mean_false AS difference FROM m"""
