@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from trialcart.operators import dedupe
 from trialcart.operators.demographics import demographic_levels, household_ordinals
 from trialcart.operators.promotions import category_promotions
-from trialcart.plans import category, exploration, reviews, screening
-from trialcart.session import table_path
-from trialcart.sources.tables import retail_tables
+from trialcart.plans import category, exploration, profile, reviews, screening
+from trialcart.session import run_dir, table_path
+from trialcart.sources.tables import retail_tables, write_table
 
 
 def screen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +159,52 @@ def purchase_cycle_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.cycle_histogram(retail_tables(spark, data_dir))
+
+
+def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_frame(retail_tables(spark, data_dir))
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_info(_frame(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_numeric(_frame(spark, data_dir))
+
+
+def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_numeric(_frame(spark, data_dir), exact=False)
+
+
+def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_all(_frame(spark, data_dir))
+
+
+def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_overview(_frame(spark, data_dir))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_columns(_frame(spark, data_dir))
+
+
+def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_correlations(_stored_frame(spark, data_dir))
+
+
+def profile_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_interactions(_frame(spark, data_dir))
+
+
+def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_alerts(_stored_frame(spark, data_dir))
+
+
+def category_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_report(_stored_frame(spark, data_dir))
+
+
+def _stored_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile frame written once and read back, for jobs that scan it many times."""
+    return write_table(_frame(spark, data_dir), run_dir(spark, "profile-frame"))
