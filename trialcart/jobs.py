@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from trialcart.operators import dedupe
 from trialcart.operators.demographics import demographic_levels, household_ordinals
 from trialcart.operators.promotions import category_promotions
-from trialcart.plans import category, exploration, profile, reviews, screening
-from trialcart.session import run_dir, table_path
+from trialcart.plans import category, exploration, profile, reviews, screening, tables
+from trialcart.session import output_dir, run_dir, table_path
+from trialcart.sources import loading
 from trialcart.sources.tables import retail_tables, write_table
 
 
@@ -208,3 +209,31 @@ def category_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile frame written once and read back, for jobs that scan it many times."""
     return write_table(_frame(spark, data_dir), run_dir(spark, "profile-frame"))
+
+
+def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_transactions(spark, data_dir, output_dir(spark) + "/loaded")[0]
+
+
+def load_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_promotions(spark, data_dir, output_dir(spark) + "/loaded")
+
+
+def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_reference_tables(spark, data_dir, output_dir(spark) + "/loaded")
+
+
+def build_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.build_category_table(retail_tables(spark, data_dir), output_dir(spark) + "/yogurt")
+
+
+def prepare_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.prepare_model_tables(retail_tables(spark, data_dir), output_dir(spark) + "/yogurt")
+
+
+def trial_context_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.trial_context_table(retail_tables(spark, data_dir))
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.feature_vectors(prepare_model_tables(spark, data_dir))

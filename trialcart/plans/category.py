@@ -271,3 +271,9 @@ LABEL_FEATURE_MEANS_SQL = _KNOWN + ",\nm AS (\n" + "\nUNION ALL ".join(
     f"SELECT '{f}' AS feature, avg({f}) FILTER (WHERE first_purchase) AS mean_true, "
     f"avg({f}) FILTER (WHERE NOT first_purchase) AS mean_false FROM kb" for f in CONTRAST_FEATURES) + """)
 SELECT feature, mean_true, mean_false, mean_true - mean_false AS difference FROM m"""
+
+
+def long_levels_of(rows: DataFrame, families: dict) -> DataFrame:
+    """(family, level) of the given code columns, with '0' kept as a level."""
+    from trialcart.operators.encode import long_levels
+    return long_levels(rows, families)
