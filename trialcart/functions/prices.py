@@ -19,19 +19,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-S, R, C, M, N = (F.col(c) for c in ("SALES_VALUE", "RETAIL_DISC", "COUPON_DISC", "COUPON_MATCH_DISC", "QUANTITY"))
+
+def _line():
+    return tuple(F.col(c) for c in ("SALES_VALUE", "RETAIL_DISC", "COUPON_DISC", "COUPON_MATCH_DISC", "QUANTITY"))
 
 
 def shelf_price() -> Column:
+    S, R, C, M, N = _line()
     return F.try_divide(S - R - M, N)
 
 
 def paid_price() -> Column:
+    S, R, C, M, N = _line()
     return F.try_divide(S + C, N)
 
 
 def price_columns(with_match_share: bool = False) -> dict[str, Column]:
     """The price and share columns, each a pure expression of the line's columns."""
+    S, R, C, M, N = _line()
     shelf = shelf_price()
     paid = paid_price()
     # Adding 0.0 turns the -0.0 that negated zero discounts produce into 0.0.
@@ -49,4 +54,5 @@ def price_columns(with_match_share: bool = False) -> dict[str, Column]:
 
 def valid_price() -> Column:
     """Quantity, shelf price and paid price all positive; NULL fails the test."""
+    N = F.col("QUANTITY")
     return F.coalesce((N > 0) & (shelf_price() > 0) & (paid_price() > 0), F.lit(False))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialcart import modelling
 from trialcart.operators import dedupe
 from trialcart.operators.demographics import demographic_levels, household_ordinals
 from trialcart.operators.promotions import category_promotions
@@ -237,3 +238,109 @@ def trial_context_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.feature_vectors(prepare_model_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- modelling
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.light_split(spark, data_dir)
+
+
+def shuffle_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trialcart.models.splits import shuffle_splits as draw
+    return draw(modelling.train_rows_of(modelling.light_split(spark, data_dir)), 5, 0.1, modelling.SEED)
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trialcart.models.splits import stratified_folds as deal
+    return deal(modelling.train_rows_of(modelling.light_split(spark, data_dir)), 5, modelling.SEED)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trialcart.models.learners import class_weight_table
+    return class_weight_table(modelling.train_rows_of(modelling.light_split(spark, data_dir)))
+
+
+def majority_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.majority_baseline(modelling.light_split(spark, data_dir))
+
+
+def stratified_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.stratified_baseline(modelling.light_split(spark, data_dir))
+
+
+def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_and_predict(spark, data_dir, "tree")
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_and_predict(spark, data_dir, "forest_balanced")
+
+
+def train_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_and_predict(spark, data_dir, "boosted_deep")
+
+
+def train_boosted_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_and_predict(spark, data_dir, "boosted_binned")
+
+
+def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.out_of_fold(spark, data_dir, "label")
+
+
+def train_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.stacked_predictions(spark, data_dir)
+
+
+def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.score_rows(spark, data_dir, "tree")
+
+
+def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.gain_importance(spark, data_dir, "tree")
+
+
+def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.split_importance(spark, data_dir, "boosted_binned")
+
+
+def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.shapley_values(spark, data_dir)
+
+
+def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trialcart.models.explain import shapley_importance as rank
+    return rank(modelling.stored_shapley(spark, data_dir))
+
+
+def shapley_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trialcart.models.explain import shapley_direction as buckets
+    return buckets(modelling.stored_shapley(spark, data_dir), 5)
+
+
+def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.cross_validate(spark, data_dir, "tree")
+
+
+def grid_search_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.grid_search(spark, data_dir, "tree")
+
+
+def random_search_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.random_search(spark, data_dir, "tree")
+
+
+def tune_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.tune_stack(spark, data_dir)
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.learning_curve(spark, data_dir, "tree")
+
+
+def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.validation_curve(spark, data_dir, "tree")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.compare_models(spark, data_dir)

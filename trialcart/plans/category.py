@@ -162,12 +162,14 @@ SELECT household_key, age_ordinal, income_ordinal, hhsize_ordinal FROM ords"""
 
 
 # ---------------------------------------------------------------- indicators
-MARKETING_FAMILIES = {
-    "display": F.when(F.col("display") != "0", F.col("display")),
-    "mailer": F.when(F.col("mailer") != "0", F.col("mailer")),
-    "campaign": F.col("CAMPAIGN").cast("string"),
-    "description": F.col("DESCRIPTION"),
-}
+def marketing_families() -> dict:
+    """Marketing indicator families and their level expressions ('0' means no promotion)."""
+    return {
+        "display": F.when(F.col("display") != "0", F.col("display")),
+        "mailer": F.when(F.col("mailer") != "0", F.col("mailer")),
+        "campaign": F.col("CAMPAIGN").cast("string"),
+        "description": F.col("DESCRIPTION"),
+    }
 
 
 def marketing_rows(t: RetailTables, categories=DEFAULT_CATEGORIES) -> DataFrame:
@@ -180,7 +182,7 @@ def marketing_rows(t: RetailTables, categories=DEFAULT_CATEGORIES) -> DataFrame:
 def line_indicators(rows: DataFrame) -> DataFrame:
     """(ROW_ID, family, level) for every set marketing indicator of each row."""
     from trialcart.operators.encode import long_levels
-    return long_levels(rows, MARKETING_FAMILIES, key="ROW_ID")
+    return long_levels(rows, marketing_families(), key="ROW_ID")
 
 
 def indicator_levels(rows: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def indicator_levels(rows: DataFrame, demographics: DataFrame) -> DataFrame:
     levels of the households that have rows, without the unknown baselines."""
     from trialcart.operators.demographics import demographic_levels
     from trialcart.operators.encode import long_levels
-    marketing = long_levels(rows, MARKETING_FAMILIES)
+    marketing = long_levels(rows, marketing_families())
     households = demographics.join(rows.select("household_key"), "household_key", "left_semi")
     return marketing.unionByName(demographic_levels(households).select("family", "level"))
 
