@@ -60,7 +60,8 @@ class ModelContext:
                            f"{self.root}/split")
 
     def part(self, name: str) -> DataFrame:
-        return self.frame.join(self.split.filter(F.col("split") == name).select("ROW_ID"), "ROW_ID", "left_semi")
+        rows = self.split.filter(F.col("split") == name).select("ROW_ID")
+        return self.frame.join(rows, "ROW_ID", "left_semi").cache()
 
     @cached_property
     def train(self) -> DataFrame:
@@ -273,8 +274,8 @@ def tune_stack(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
         fit_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "fit")
         val_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "validate")
         work = f"{ctx.root}/tune_stack/split_{s}"
-        oof = {m: write_table(stacking.out_of_fold(fit_rows, bases, 5, ctx.seed, m), f"{work}/oof_{m}")
-               for m in ("label", "probability")}
+        both = write_table(stacking.out_of_fold(fit_rows, bases, 5, ctx.seed, "both"), f"{work}/oof")
+        oof = {"label": both, "probability": both.withColumn("prediction", F.col("prediction_probability"))}
         refit = {n: learners.fit(spec, fit_rows) for n, spec in bases.items()}
         for c in cands:
             final = PRESETS["stack_final"].with_params(**{k: v for k, v in c.items() if k not in ("method", "passthrough")})
