@@ -316,3 +316,53 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = scored.unionByName(p)
     return binary_scores(scored, ["model", "partition"]).select("model", "partition", "f1", "precision", "recall",
                                                                 "accuracy")
+
+
+# ---------------------------------------------------------------- SQL restatements
+_M = category._KNOWN + ",\nm AS (SELECT ROW_ID, CAST(first_purchase AS INTEGER) AS label FROM kb)"
+_SPLIT = _M + """,
+r AS (SELECT ROW_ID, label,
+        row_number() OVER (PARTITION BY label ORDER BY md5('0:' || CAST(ROW_ID AS VARCHAR)), ROW_ID) AS rk,
+        count(*) OVER (PARTITION BY label) AS n FROM m),
+sp AS (SELECT ROW_ID, label, CASE WHEN rk <= round(CAST(n AS DECIMAL(20,0)) * 0.8) THEN 'train' ELSE 'test' END AS split
+       FROM r),
+tr AS (SELECT ROW_ID, label FROM sp WHERE split = 'train')"""
+
+STRATIFIED_SPLIT_SQL = _SPLIT + "\nSELECT ROW_ID, label, split FROM sp"
+
+SHUFFLE_SPLITS_SQL = _SPLIT + """,
+x AS (SELECT CAST(s.range AS INTEGER) AS split_no, tr.ROW_ID, tr.label FROM tr CROSS JOIN range(5) s),
+xr AS (SELECT *, row_number() OVER (PARTITION BY split_no, label ORDER BY
+          md5('0:' || CAST(split_no AS VARCHAR) || ':' || CAST(ROW_ID AS VARCHAR)), ROW_ID) AS rk,
+        count(*) OVER (PARTITION BY split_no, label) AS n FROM x)
+SELECT split_no, ROW_ID, label,
+  CASE WHEN rk <= round(CAST(n AS DECIMAL(20,0)) * 0.1) THEN 'validate' ELSE 'fit' END AS role FROM xr"""
+
+STRATIFIED_FOLDS_SQL = _SPLIT + """
+SELECT ROW_ID, label, CAST((row_number() OVER (PARTITION BY label ORDER BY md5('0:' || CAST(ROW_ID AS VARCHAR)),
+                                                ROW_ID) - 1) % 5 AS INTEGER) AS fold
+FROM tr"""
+
+CLASS_WEIGHTS_SQL = _SPLIT + """,
+c AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM tr),
+modes AS (SELECT * FROM (VALUES ('balanced', 0), ('balanced', 1), ('fixed', 0), ('fixed', 1), ('ratio', 0), ('ratio', 1))
+          AS v(mode, label))
+SELECT mode, CAST(label AS INTEGER) AS label, CASE WHEN label = 0 THEN n0 ELSE n1 END AS rows,
+  CASE WHEN (CASE WHEN label = 0 THEN n0 ELSE n1 END) = 0 THEN NULL
+       WHEN mode = 'balanced' THEN (n0 + n1) / (2.0 * CASE WHEN label = 0 THEN n0 ELSE n1 END)
+       WHEN mode = 'fixed' THEN CASE WHEN label = 1 THEN 1.965 ELSE 1.0 END
+       ELSE CASE WHEN label = 1 THEN n0 / n1 ELSE 1.0 END END AS weight
+FROM modes, c"""
+
+MAJORITY_BASELINE_SCORES_SQL = _SPLIT + """,
+maj AS (SELECT CASE WHEN count(*) FILTER (WHERE label = 1) > count(*) FILTER (WHERE label = 0) THEN 1 ELSE 0 END
+          AS predicted FROM tr),
+cnt AS (SELECT predicted,
+          count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp, count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+          count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn, count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn
+        FROM sp, maj WHERE split = 'test' GROUP BY predicted)
+SELECT predicted, tp, fp, fn, tn,
+  coalesce(tp / NULLIF(tp + fp, 0), 0.0) AS precision, coalesce(tp / NULLIF(tp + fn, 0), 0.0) AS recall,
+  coalesce(2 * tp / NULLIF(2 * tp + fp + fn, 0), 0.0) AS f1,
+  coalesce((tp + tn) / NULLIF(tp + fp + fn + tn, 0), 0.0) AS accuracy
+FROM cnt"""
