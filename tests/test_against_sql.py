@@ -51,6 +51,8 @@ PAIRS = {
     "load_transactions": (jobs.load_transactions, loading.LOAD_TRANSACTIONS_SQL),
     "load_promotions": (jobs.load_promotions, loading.LOAD_PROMOTIONS_SQL),
     "load_reference_tables": (jobs.load_reference_tables, loading.LOAD_REFERENCE_TABLES_SQL),
+    "promotion_trial_rates": (jobs.promotion_trial_rates, category.PROMOTION_TRIAL_RATES_SQL),
+    "campaign_trial_rates": (jobs.campaign_trial_rates, category.CAMPAIGN_TRIAL_RATES_SQL),
     "stratified_split": (jobs.stratified_split, modelling.STRATIFIED_SPLIT_SQL),
     "shuffle_splits": (jobs.shuffle_splits, modelling.SHUFFLE_SPLITS_SQL),
     "stratified_folds": (jobs.stratified_folds, modelling.STRATIFIED_FOLDS_SQL),

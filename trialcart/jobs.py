@@ -344,3 +344,11 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.compare_models(spark, data_dir)
+
+
+def promotion_trial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category.promotion_trial_rates(retail_tables(spark, data_dir))
+
+
+def campaign_trial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category.campaign_trial_rates(retail_tables(spark, data_dir))

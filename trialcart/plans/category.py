@@ -279,3 +279,42 @@ def long_levels_of(rows: DataFrame, families: dict) -> DataFrame:
     """(family, level) of the given code columns, with '0' kept as a level."""
     from trialcart.operators.encode import long_levels
     return long_levels(rows, families)
+
+
+# ---------------------------------------------------------------- trial rates by marketing
+def promotion_trial_rates(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
+    """Per promotion family (display, mailer) and code as stored (NULL: no promotion record):
+    category rows after the warm-up cut, how many are first purchases, and their share."""
+    rows = model_rows(t, categories, through_week)
+    long = rows.select("first_purchase", F.explode(F.array(
+        F.struct(F.lit("display").alias("family"), F.col("display").alias("code")),
+        F.struct(F.lit("mailer").alias("family"), F.col("mailer").alias("code")))).alias("_p"))
+    return (long.groupBy("_p.family", "_p.code")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("first_purchase"), 1)).alias("first_purchases"))
+            .withColumn("first_share", F.col("first_purchases") / F.col("rows")))
+
+
+def campaign_trial_rates(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
+    """Per active campaign type (NULL: no campaign running for the household and product that day):
+    category rows after the warm-up cut, first purchases and their share."""
+    rows = marketing_rows(t, categories).filter(F.col("WEEK_NO") > through_week)
+    return (rows.groupBy("DESCRIPTION")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("first_purchase"), 1)).alias("first_purchases"))
+            .withColumn("first_share", F.col("first_purchases") / F.col("rows")))
+
+
+PROMOTION_TRIAL_RATES_SQL = q.category_ctes(DEFAULT_CATEGORIES, q.PROMO) + """,
+pr AS (SELECT r.first_purchase, p.display, p.mailer FROM cat_rows r
+       LEFT JOIN promo p ON r.PRODUCT_ID = p.PRODUCT_ID AND r.STORE_ID = p.STORE_ID AND r.WEEK_NO = p.WEEK_NO
+       WHERE r.WEEK_NO > 30),
+lv AS (SELECT 'display' AS family, display AS code, first_purchase FROM pr
+       UNION ALL SELECT 'mailer', mailer, first_purchase FROM pr)
+SELECT family, code, count(*) AS rows, count(*) FILTER (WHERE first_purchase) AS first_purchases,
+       count(*) FILTER (WHERE first_purchase) / count(*) AS first_share
+FROM lv GROUP BY family, code"""
+
+CAMPAIGN_TRIAL_RATES_SQL = q.category_ctes(DEFAULT_CATEGORIES, q.elig(DEFAULT_CATEGORIES), q.ACTIVE) + """
+SELECT a.DESCRIPTION, count(*) AS rows, count(*) FILTER (WHERE r.first_purchase) AS first_purchases,
+       count(*) FILTER (WHERE r.first_purchase) / count(*) AS first_share
+FROM cat_rows r LEFT JOIN act_desc a ON r.ROW_ID = a.ROW_ID
+WHERE r.WEEK_NO > 30 GROUP BY a.DESCRIPTION"""
