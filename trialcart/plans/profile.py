@@ -46,21 +46,71 @@ def column_info(frame: DataFrame) -> DataFrame:
                                                          F.col("_rows").alias("rows"))
 
 
+def column_value_counts(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
+    """(column, value, n): how often each value (NULL included) occurs in each numeric column.
+
+    One narrow unpivot followed by a grouped count, which combines map-side;
+    every exact statistic below is computed from this table, whose size is
+    the number of distinct values rather than rows x columns.
+    """
+    long = frame.select(_long([F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                               for c in columns]).alias("_v")).select("_v.*")
+    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def column_moments(counts: DataFrame) -> DataFrame:
+    """Per column from the value counts: rows, non-NULL count, distinct, zeros, min, max, mean,
+    the 2nd-4th central moments (divided by n) and the exact interpolated quartiles."""
+    vals = counts.filter(F.col("value").isNotNull())
+    first = counts.groupBy("column").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("count"),
+        F.count("value").alias("distinct"),
+        F.sum(F.when(F.col("value") == 0, F.col("n"))).alias("zeros"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))))
+        .alias("mean"))
+    d = vals.join(F.broadcast(first.select("column", "mean")), "column").withColumn("_d", F.col("value") - F.col("mean"))
+    second = d.groupBy("column").agg(
+        F.sum(F.col("n") * F.pow("_d", 2)).alias("_s2"), F.sum(F.col("n") * F.pow("_d", 3)).alias("_s3"),
+        F.sum(F.col("n") * F.pow("_d", 4)).alias("_s4"),
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_q"))
+    return first.join(second, "column", "left").withColumns({
+        "count": F.coalesce("count", F.lit(0)).cast("bigint"),
+        "zeros": F.coalesce("zeros", F.lit(0)).cast("bigint"),
+        "q25": F.col("_q")[0].cast("double"), "q50": F.col("_q")[1].cast("double"),
+        "q75": F.col("_q")[2].cast("double"),
+    })
+
+
+def _in_column_order(df: DataFrame, columns) -> DataFrame:
+    order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _pos int")
+    return order.join(F.broadcast(df), "column", "left").orderBy("_pos").drop("_pos")
+
+
 def describe_numeric(frame: DataFrame, columns=NUMERIC_COLUMNS, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Exact quartiles are interpolated between neighbouring order statistics
-    (`percentile`, whose buffer holds each distinct value with its count);
-    with `exact=False` they are `percentile_approx` values, whose sketch has
-    a fixed size however many distinct values the column holds.
+    Exact quartiles are interpolated between neighbouring order statistics,
+    computed from the value-count table; with `exact=False` they are
+    `percentile_approx` values from a fixed-size sketch per column.
     """
+    if not exact:
+        return _describe_approx(frame, columns, accuracy)
+    m = column_moments(column_value_counts(frame, columns))
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_s2") / (F.col("count") - 1)))
+    return _in_column_order(m.select("column", "count", "mean", std.alias("std"), "min", "q25", "q50", "q75", "max"),
+                            columns)
+
+
+def _describe_approx(frame: DataFrame, columns, accuracy: int) -> DataFrame:
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        quart = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, accuracy)
         aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-                 F.min(x).alias(f"{c}__min"), quart.alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
+                 F.min(x).alias(f"{c}__min"), F.percentile_approx(x, probs, accuracy).alias(f"{c}__q"),
+                 F.max(x).alias(f"{c}__max")]
     wide = frame.agg(*aggs)
     rows = _long([F.struct(F.lit(c).alias("column"), F.col(f"{c}__n").alias("count"), F.col(f"{c}__mean").alias("mean"),
                            F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
@@ -107,36 +157,26 @@ def profile_overview(frame: DataFrame, ignore=("ROW_ID",)) -> DataFrame:
 def profile_columns(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     """Distinct, missing and zero shares, range, IQR and bias-corrected skewness and kurtosis.
 
-    Spark's `skewness` and `kurtosis` are the population moments g1 and g2;
-    the sample-corrected values are G1 = g1 sqrt(n(n-1)) / (n-2) and
-    G2 = (n-1) / ((n-2)(n-3)) ((n+1) g2 + 6).  A constant column (min = max)
-    has no skewness or kurtosis.
+    With m_k the k-th central moment (divided by n), g1 = m3 / m2^1.5 and
+    g2 = m4 / m2^2 - 3; the sample-corrected values are
+    G1 = g1 sqrt(n(n-1)) / (n-2) and G2 = (n-1) / ((n-2)(n-3)) ((n+1) g2 + 6).
+    A constant column (min = max) has no skewness or kurtosis.
     """
-    aggs = [F.count(F.lit(1)).alias("_N")]
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count_distinct(x).alias(f"{c}__d"), F.count(x).alias(f"{c}__n"),
-                 F.count(F.when(x == 0, F.lit(1))).alias(f"{c}__z"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias(f"{c}__q"),
-                 F.skewness(x).alias(f"{c}__g1"), F.kurtosis(x).alias(f"{c}__g2")]
-    wide = frame.agg(*aggs)
-    structs = []
-    N = F.col("_N")
-    for c in columns:
-        n = F.col(f"{c}__n").cast("double")
-        varies = F.col(f"{c}__min") < F.col(f"{c}__max")
-        g1, g2 = F.col(f"{c}__g1"), F.col(f"{c}__g2")
-        skew = F.when((n >= 3) & varies, g1 * F.sqrt(n * (n - 1)) / (n - 2))
-        kurt = F.when((n >= 4) & varies, (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * g2 + 6))
-        structs.append(F.struct(
-            F.lit(c).alias("column"), F.col(f"{c}__d").alias("distinct"),
-            F.try_divide(F.col(f"{c}__d"), F.col(f"{c}__n")).alias("distinct_share"),
-            (N - F.col(f"{c}__n")).alias("missing"), F.try_divide(N - F.col(f"{c}__n"), N).alias("missing_share"),
-            F.col(f"{c}__z").alias("zeros"), F.try_divide(F.col(f"{c}__z"), N).alias("zeros_share"),
-            (F.col(f"{c}__max") - F.col(f"{c}__min")).alias("range"),
-            (F.col(f"{c}__q")[1] - F.col(f"{c}__q")[0]).cast("double").alias("iqr"),
-            skew.alias("skewness"), kurt.alias("kurtosis")))
-    return wide.select(_long(structs).alias("_r")).select("_r.*")
+    m = column_moments(column_value_counts(frame, columns))
+    n = F.col("count").cast("double")
+    N = F.col("rows")
+    m2, m3, m4 = (F.col(f"_s{k}") / n for k in (2, 3, 4))
+    varies = F.col("min") < F.col("max")
+    skew = F.when((n >= 3) & varies, m3 / F.pow(m2, 1.5) * F.sqrt(n * (n - 1)) / (n - 2))
+    kurt = F.when((n >= 4) & varies, (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * (m4 / (m2 * m2) - 3) + 6))
+    out = m.select(
+        "column", F.col("distinct").cast("bigint").alias("distinct"),
+        F.try_divide(F.col("distinct"), F.col("count")).alias("distinct_share"),
+        (N - F.col("count")).alias("missing"), F.try_divide(N - F.col("count"), N).alias("missing_share"),
+        "zeros", F.try_divide(F.col("zeros"), N).alias("zeros_share"),
+        (F.col("max") - F.col("min")).alias("range"), (F.col("q75") - F.col("q25")).alias("iqr"),
+        skew.alias("skewness"), kurt.alias("kurtosis"))
+    return _in_column_order(out, columns)
 
 
 def pearson_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
@@ -194,26 +234,29 @@ def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
 def cramers_v_pairs(frame: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
     """Cramer's V of every pair of text/boolean columns over rows where both are non-NULL.
 
+    All pairs come from one scan: each row is unpivoted into one cell per
+    pair and the cells are counted (combined map-side).  Then
     chi2 = n (sum over observed cells of O^2 / (R C) - 1), which needs only
-    the non-empty cells of the contingency table and its margins.
+    the non-empty cells and their margins.
     """
-    out = None
-    for a, b in combinations(columns, 2):
-        kept = frame.filter(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-            F.col(a).cast("string").alias("_a"), F.col(b).cast("string").alias("_b"))
-        cells = kept.groupBy("_a", "_b").agg(F.count(F.lit(1)).cast("double").alias("_o"))
-        rows_m = cells.groupBy("_a").agg(F.sum("_o").alias("_r"))
-        cols_m = cells.groupBy("_b").agg(F.sum("_o").alias("_c"))
-        joined = cells.join(rows_m, "_a").join(cols_m, "_b")
-        stat = joined.agg(F.sum(F.col("_o") * F.col("_o") / (F.col("_r") * F.col("_c"))).alias("_s"),
-                          F.sum("_o").alias("_n"), F.count_distinct("_a").alias("_ra"),
-                          F.count_distinct("_b").alias("_cb"))
-        k = F.least("_ra", "_cb") - 1
-        chi2 = F.greatest(F.col("_n") * (F.col("_s") - 1), F.lit(0.0))
-        v = stat.select(F.lit("cramers_v").alias("method"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        F.when(k > 0, F.sqrt(chi2 / (F.col("_n") * k))).alias("value"))
-        out = v if out is None else out.unionByName(v)
-    return out
+    pairs = list(combinations(columns, 2))
+    cells = frame.select(_long([F.struct(F.lit(i).alias("_p"), F.col(a).cast("string").alias("_a"),
+                                         F.col(b).cast("string").alias("_b")) for i, (a, b) in enumerate(pairs)])
+                         .alias("_c")).select("_c.*")
+    counts = (cells.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+              .groupBy("_p", "_a", "_b").agg(F.count(F.lit(1)).cast("double").alias("_o")))
+    rows_m = counts.groupBy("_p", "_a").agg(F.sum("_o").alias("_r"))
+    cols_m = counts.groupBy("_p", "_b").agg(F.sum("_o").alias("_c"))
+    stat = (counts.join(rows_m, ["_p", "_a"]).join(cols_m, ["_p", "_b"]).groupBy("_p")
+            .agg(F.sum(F.col("_o") * F.col("_o") / (F.col("_r") * F.col("_c"))).alias("_s"), F.sum("_o").alias("_n"),
+                 F.count_distinct("_a").alias("_ra"), F.count_distinct("_b").alias("_cb")))
+    k = F.least("_ra", "_cb") - 1
+    chi2 = F.greatest(F.col("_n") * (F.col("_s") - 1), F.lit(0.0))
+    names = frame.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
+                                               "_p int, col_a string, col_b string")
+    return names.join(F.broadcast(stat), "_p", "left").select(
+        F.lit("cramers_v").alias("method"), "col_a", "col_b",
+        F.when(k > 0, F.sqrt(chi2 / (F.col("_n") * k))).alias("value"))
 
 
 def profile_correlations(frame: DataFrame) -> DataFrame:
