@@ -19,10 +19,13 @@ from trialcart.session import path_exists
 from trialcart.sources.schemas import TRANSACTION_DATA
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Basket lines from a folder of Parquet files, under the declared schema, a few files per batch."""
-    return (spark.readStream.schema(TRANSACTION_DATA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Basket lines from a folder of Parquet files, under the declared schema; `files_per_batch`
+    caps a micro-batch (default: every file that has arrived)."""
+    reader = spark.readStream.schema(TRANSACTION_DATA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_to_changelog(updates: DataFrame, table: str, checkpoint: str, name: str) -> StreamingQuery:

@@ -24,7 +24,7 @@ def first_purchase_updates(lines: DataFrame) -> DataFrame:
 
 
 def stream_first_purchases(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     run_to_changelog(first_purchase_updates(line_stream(spark, source_dir, files_per_batch)), table, checkpoint,
                      "first_purchases")
     return current_state(spark, table, PAIR, ["ROW_ID", "BASKET_ID", "DAY", "lines"])

@@ -17,7 +17,7 @@ def weekly_updates(lines: DataFrame) -> DataFrame:
 
 
 def stream_weekly_sales(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Process every line file available now (resuming from the checkpoint) and return the
     current WEEK_NO, lines, sales."""
     run_to_changelog(weekly_updates(line_stream(spark, source_dir, files_per_batch)), table, checkpoint,
