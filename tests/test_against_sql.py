@@ -53,6 +53,7 @@ PAIRS = {
     "load_reference_tables": (jobs.load_reference_tables, loading.LOAD_REFERENCE_TABLES_SQL),
     "promotion_trial_rates": (jobs.promotion_trial_rates, category.PROMOTION_TRIAL_RATES_SQL),
     "campaign_trial_rates": (jobs.campaign_trial_rates, category.CAMPAIGN_TRIAL_RATES_SQL),
+    "household_trial_counts": (jobs.household_trial_counts, category.HOUSEHOLD_TRIAL_COUNTS_SQL),
     "stratified_split": (jobs.stratified_split, modelling.STRATIFIED_SPLIT_SQL),
     "shuffle_splits": (jobs.shuffle_splits, modelling.SHUFFLE_SPLITS_SQL),
     "stratified_folds": (jobs.stratified_folds, modelling.STRATIFIED_FOLDS_SQL),

@@ -352,3 +352,7 @@ def promotion_trial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_trial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return category.campaign_trial_rates(retail_tables(spark, data_dir))
+
+
+def household_trial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category.household_trial_counts(retail_tables(spark, data_dir))

@@ -318,3 +318,22 @@ SELECT a.DESCRIPTION, count(*) AS rows, count(*) FILTER (WHERE r.first_purchase)
        count(*) FILTER (WHERE r.first_purchase) / count(*) AS first_share
 FROM cat_rows r LEFT JOIN act_desc a ON r.ROW_ID = a.ROW_ID
 WHERE r.WEEK_NO > 30 GROUP BY a.DESCRIPTION"""
+
+
+def household_trial_counts(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
+    """Per household: category rows after the warm-up cut, distinct products among them, first
+    purchases, and distinct products bought for the first time.  Distinct counts aggregate per
+    (household, product) first, so a shared card holding many lines is combined map-side."""
+    rows = model_rows(t, categories, through_week)
+    per_pair = rows.groupBy("household_key", "PRODUCT_ID").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(F.col("first_purchase"), 1)).alias("_firsts"))
+    return per_pair.groupBy("household_key").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("products"),
+        F.sum("_firsts").alias("first_purchases"), F.count(F.when(F.col("_firsts") > 0, 1)).alias("trial_products"))
+
+
+HOUSEHOLD_TRIAL_COUNTS_SQL = q.category_ctes(DEFAULT_CATEGORIES) + """
+SELECT household_key, count(*) AS rows, count(DISTINCT PRODUCT_ID) AS products,
+       count(*) FILTER (WHERE first_purchase) AS first_purchases,
+       count(DISTINCT PRODUCT_ID) FILTER (WHERE first_purchase) AS trial_products
+FROM cat_rows WHERE WEEK_NO > 30 GROUP BY household_key"""
