@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialcart import modelling
+from trialcart.functions.prices import price_columns
+from trialcart.models.learners import class_weight_table
+from trialcart.models.splits import shuffle_splits as draw_shuffle_splits
+from trialcart.models.splits import stratified_folds as deal_folds
+from trialcart.models import explain
 from trialcart.operators import dedupe
+from trialcart.operators.campaigns import with_active_campaign
+from trialcart.operators.lines import category_lines as lines_of
+from trialcart.operators.lines import valid_price_lines
 from trialcart.operators.demographics import demographic_levels, household_ordinals
 from trialcart.operators.promotions import category_promotions
 from trialcart.plans import category, exploration, profile, reviews, screening, tables
@@ -54,8 +62,6 @@ def first_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trialcart.functions.prices import price_columns
-    from trialcart.operators.lines import category_lines as lines_of, valid_price_lines
     t = retail_tables(spark, data_dir)
     cols = price_columns(with_match_share=True)
     return valid_price_lines(lines_of(t.transactions, t.product)).select(
@@ -121,7 +127,6 @@ def campaign_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trialcart.operators.campaigns import with_active_campaign
     t = retail_tables(spark, data_dir)
     rows = category.labelled_rows(t).select("ROW_ID", "household_key", "PRODUCT_ID", "BASKET_ID", "DAY")
     return with_active_campaign(rows, t.product, t.coupon, t.campaign_desc, t.campaign_table, ["YOGURT"])
@@ -246,17 +251,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trialcart.models.splits import shuffle_splits as draw
-    return draw(modelling.train_rows_of(modelling.light_split(spark, data_dir)), 5, 0.1, modelling.SEED)
+    return draw_shuffle_splits(modelling.train_rows_of(modelling.light_split(spark, data_dir)), 5, 0.1, modelling.SEED)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trialcart.models.splits import stratified_folds as deal
-    return deal(modelling.train_rows_of(modelling.light_split(spark, data_dir)), 5, modelling.SEED)
+    return deal_folds(modelling.train_rows_of(modelling.light_split(spark, data_dir)), 5, modelling.SEED)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trialcart.models.learners import class_weight_table
     return class_weight_table(modelling.train_rows_of(modelling.light_split(spark, data_dir)))
 
 
@@ -309,13 +311,11 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trialcart.models.explain import shapley_importance as rank
-    return rank(modelling.stored_shapley(spark, data_dir))
+    return explain.shapley_importance(modelling.stored_shapley(spark, data_dir))
 
 
 def shapley_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trialcart.models.explain import shapley_direction as buckets
-    return buckets(modelling.stored_shapley(spark, data_dir), 5)
+    return explain.shapley_direction(modelling.stored_shapley(spark, data_dir), 5)
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from trialcart.functions.hashing import seeded_uniform
 from trialcart.models import explain, learners, stacking, tuning
 from trialcart.models.learners import QUICK, Spec
 from trialcart.models.metrics import binary_scores, confusion_counts, scores_from_counts
+from trialcart.models.parallel import run_all
 from trialcart.models.splits import shuffle_splits, stratified_folds, stratified_split
 from trialcart.plans import category, tables
 from trialcart.session import output_dir
@@ -276,13 +277,17 @@ def tune_stack(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
         work = f"{ctx.root}/tune_stack/split_{s}"
         both = write_table(stacking.out_of_fold(fit_rows, bases, 5, ctx.seed, "both"), f"{work}/oof")
         oof = {"label": both, "probability": both.withColumn("prediction", F.col("prediction_probability"))}
-        refit = {n: learners.fit(spec, fit_rows) for n, spec in bases.items()}
-        for c in cands:
+        refit = dict(zip(bases, run_all([lambda s=spec: learners.fit(s, fit_rows) for spec in bases.values()])))
+
+        def candidate_f1(c, refit=refit, oof=oof, fit_rows=fit_rows, val_rows=val_rows):
             final = PRESETS["stack_final"].with_params(**{k: v for k, v in c.items() if k not in ("method", "passthrough")})
             wide = stacking.wide_base_outputs(oof[c["method"]], names)
             final_model = stacking.fit_final(wide, fit_rows, names, final, c["passthrough"])
             model = stacking.StackedModel(refit, final_model, c["method"], c["passthrough"])
-            scores[tuning.candidate_text(c)].append(binary_scores(learners.predict(model, val_rows)).first()["f1"])
+            return binary_scores(learners.predict(model, val_rows)).first()["f1"]
+
+        for c, f1 in zip(cands, run_all([lambda c=c: candidate_f1(c) for c in cands])):
+            scores[tuning.candidate_text(c)].append(f1)
     return tuning.ranked_candidates(spark, list(scores.items()))
 
 
@@ -305,7 +310,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = split.filter(F.col("split") == part).join(F.broadcast(prior), how="inner", on=F.lit(True))
         rows = rows.withColumn("prediction", (seeded_uniform(ctx.seed, F.lit("guess"), "ROW_ID") < F.col("p")).cast("int"))
         parts.append(rows.select(F.lit("stratified").alias("model"), F.lit(part).alias("partition"), "label", "prediction"))
-    models = {name: learners.fit(PRESETS[name], ctx.train) for name in COMPARED}
+    models = dict(zip(COMPARED, run_all([lambda n=name: learners.fit(PRESETS[n], ctx.train) for name in COMPARED])))
     models["stack"] = fit_stack(ctx)
     for name, model in models.items():
         for part, rows in (("train", ctx.train), ("test", ctx.test)):

@@ -77,3 +77,24 @@ def category_rows(lines: DataFrame, product: DataFrame, categories: str | Iterab
     """
     priced = valid_price_lines(category_lines(lines, product, categories))
     return keep_last(priced, ["household_key", "BASKET_ID", "PRODUCT_ID"])
+
+
+def trim_weeks(df: DataFrame, through_week: int) -> DataFrame:
+    """Drop WEEK_NO <= through_week: the under-captured early weeks (12) or the warm-up window (30)."""
+    return df.filter(F.col("WEEK_NO") > through_week)
+
+
+def coupon_lines(df: DataFrame, kind: str = "match") -> DataFrame:
+    """Lines with a retailer coupon match (COUPON_MATCH_DISC < 0) or, for kind 'redeemed', a matched
+    redemption (CAMPAIGN > 0); NULL fails either test."""
+    if kind == "match":
+        return df.filter(F.col("COUPON_MATCH_DISC") < 0)
+    if kind == "redeemed":
+        return df.filter(F.col("CAMPAIGN") > 0)
+    raise ValueError(f"unknown coupon line kind {kind!r}")
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Multi-key sort with NULLs last in either direction."""
+    flags = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    return df.orderBy(*[F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in zip(by, flags)])

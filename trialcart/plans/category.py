@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from trialcart.functions.bands import known_age, ordinal_columns
 from trialcart.functions.prices import price_columns, valid_price
+from trialcart.operators.aggregates import crosstab_share, means_by_label, one_row_join
 from trialcart.operators.campaigns import campaign_eligibility, with_active_campaign
-from trialcart.operators.demographics import household_ordinals
+from trialcart.operators.demographics import demographic_levels, household_ordinals
+from trialcart.operators.encode import long_levels, vocabulary
 from trialcart.operators.labels import with_first_purchase
-from trialcart.operators.lines import DEFAULT_CATEGORIES, as_list, category_lines, keep_last
+from trialcart.operators.lines import DEFAULT_CATEGORIES, category_lines, keep_last, trim_weeks
 from trialcart.operators.promotions import category_promotions, with_promotion
 from trialcart.plans import sql_parts as q
 from trialcart.sources.schemas import TRANSACTION_COLUMNS
@@ -79,7 +81,7 @@ def write_category_facts(t: RetailTables, path: str, categories=DEFAULT_CATEGORI
 
 def model_rows(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
     """Promoted rows after the warm-up cut (WEEK_NO > through_week), labelled."""
-    return promoted_rows(t, categories).filter(F.col("WEEK_NO") > through_week)
+    return trim_weeks(promoted_rows(t, categories), through_week)
 
 
 def with_age_band(rows: DataFrame, t: RetailTables) -> DataFrame:
@@ -94,7 +96,6 @@ def label_balance(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(known_age(), F.lit(1))).alias("with_demographics"))
     total = counts.agg(F.sum("rows").alias("_total"))
-    from trialcart.operators.aggregates import one_row_join
     return one_row_join(counts, total).select(
         "first_purchase", "rows", (F.col("rows") / F.col("_total")).alias("share"), "with_demographics")
 
@@ -174,29 +175,24 @@ def marketing_families() -> dict:
 
 def marketing_rows(t: RetailTables, categories=DEFAULT_CATEGORIES) -> DataFrame:
     """Promoted rows with the active campaign attached (the marketing side of the category table)."""
-    from trialcart.operators.campaigns import with_active_campaign
     return with_active_campaign(promoted_rows(t, categories), t.product, t.coupon, t.campaign_desc,
                                 t.campaign_table, categories)
 
 
 def line_indicators(rows: DataFrame) -> DataFrame:
     """(ROW_ID, family, level) for every set marketing indicator of each row."""
-    from trialcart.operators.encode import long_levels
     return long_levels(rows, marketing_families(), key="ROW_ID")
 
 
 def indicator_levels(rows: DataFrame, demographics: DataFrame) -> DataFrame:
     """(family, level) observed on the category rows: marketing levels of the rows and demographic
     levels of the households that have rows, without the unknown baselines."""
-    from trialcart.operators.demographics import demographic_levels
-    from trialcart.operators.encode import long_levels
     marketing = long_levels(rows, marketing_families())
     households = demographics.join(rows.select("household_key"), "household_key", "left_semi")
     return marketing.unionByName(demographic_levels(households).select("family", "level"))
 
 
 def indicator_vocabulary(t: RetailTables, categories=DEFAULT_CATEGORIES) -> DataFrame:
-    from trialcart.operators.encode import vocabulary
     return vocabulary(indicator_levels(marketing_rows(t, categories), t.demographics))
 
 
@@ -209,7 +205,6 @@ def known_band_rows(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week
 
 def label_crosstab(t: RetailTables, attribute: str = "AGE_DESC", categories=DEFAULT_CATEGORIES,
                    through_week: int = 30) -> DataFrame:
-    from trialcart.operators.aggregates import crosstab_share
     return crosstab_share(known_band_rows(t, categories, through_week), attribute, "first_purchase").select(
         "first_purchase", "value", "rows", "share")
 
@@ -219,7 +214,6 @@ CONTRAST_FEATURES = ["shelf_price", "pct_disc", "pct_retail_disc", "pct_coupon_d
 
 
 def label_feature_means(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
-    from trialcart.operators.aggregates import means_by_label
     rows = known_band_rows(t, categories, through_week).withColumns(ordinal_columns())
     return means_by_label(rows, "first_purchase", CONTRAST_FEATURES)
 
@@ -277,7 +271,6 @@ SELECT feature, mean_true, mean_false, mean_true - mean_false AS difference FROM
 
 def long_levels_of(rows: DataFrame, families: dict) -> DataFrame:
     """(family, level) of the given code columns, with '0' kept as a level."""
-    from trialcart.operators.encode import long_levels
     return long_levels(rows, families)
 
 
@@ -297,7 +290,7 @@ def promotion_trial_rates(t: RetailTables, categories=DEFAULT_CATEGORIES, throug
 def campaign_trial_rates(t: RetailTables, categories=DEFAULT_CATEGORIES, through_week: int = 30) -> DataFrame:
     """Per active campaign type (NULL: no campaign running for the household and product that day):
     category rows after the warm-up cut, first purchases and their share."""
-    rows = marketing_rows(t, categories).filter(F.col("WEEK_NO") > through_week)
+    rows = trim_weeks(marketing_rows(t, categories), through_week)
     return (rows.groupBy("DESCRIPTION")
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("first_purchase"), 1)).alias("first_purchases"))
             .withColumn("first_share", F.col("first_purchases") / F.col("rows")))

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from trialcart.functions.prices import price_columns, shelf_price
 from trialcart.operators.aggregates import purchase_spans
 from trialcart.operators.labels import first_line_flags, first_purchase_lines, first_values
-from trialcart.operators.lines import category_lines
+from trialcart.operators.lines import category_lines, coupon_lines
 from trialcart.operators.redemptions import redeemed_products, with_redemption
 from trialcart.plans import sql_parts as q
 from trialcart.sources.tables import RetailTables
@@ -37,7 +37,7 @@ def coupon_match_lines(t: RetailTables, categories=SOFT_DRINKS) -> DataFrame:
     """Category lines with a retailer coupon match (COUPON_MATCH_DISC < 0), with shelf price and shares.
 
     No price filter: a zero quantity gives NULL prices, never an error."""
-    lines = category_lines(t.transactions, t.product, categories).filter(F.col("COUPON_MATCH_DISC") < 0)
+    lines = coupon_lines(category_lines(t.transactions, t.product, categories), "match")
     cols = price_columns(with_match_share=True)
     return lines.select("ROW_ID", "QUANTITY", shelf_price().alias("shelf_price"),
                         cols["pct_retail_disc"].alias("pct_retail_disc"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialcart.operators.aggregates import equal_width_bins, purchase_spans, trailing_mean
-from trialcart.operators.lines import DEFAULT_CATEGORIES, category_rows
+from trialcart.operators.lines import DEFAULT_CATEGORIES, category_rows, trim_weeks
 from trialcart.plans import sql_parts as q
 from trialcart.sources.tables import RetailTables
 
@@ -31,7 +31,7 @@ def weekly_sales_review(t: RetailTables, categories=DEFAULT_CATEGORIES, window:
 def cycle_pairs(t: RetailTables, categories=DEFAULT_CATEGORIES, after_week: int = 12) -> DataFrame:
     """Household-product spans over category rows after `after_week`; the cycle divides the span
     in weeks by the number of distinct baskets (not by count - 1)."""
-    rows = category_rows(t.transactions, t.product, categories).filter(F.col("WEEK_NO") > after_week)
+    rows = trim_weeks(category_rows(t.transactions, t.product, categories), after_week)
     return purchase_spans(rows, F.count_distinct("BASKET_ID")).withColumnRenamed("lines", "purchases")
 
 
