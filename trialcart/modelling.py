@@ -24,7 +24,7 @@ from trialcart.models.metrics import binary_scores, confusion_counts, scores_fro
 from trialcart.models.parallel import run_all
 from trialcart.models.splits import shuffle_splits, stratified_folds, stratified_split
 from trialcart.plans import category, tables
-from trialcart.session import output_dir
+from trialcart.session import output_dir, path_exists, run_dir
 from trialcart.sources.tables import retail_tables, write_table
 
 log = logging.getLogger(__name__)
@@ -41,8 +41,14 @@ class ModelContext:
 
     @property
     def root(self) -> str:
+        """Folder of the named results (model tables, saved models, attributions)."""
         return output_dir(self.spark) + "/yogurt"
 
+    @cached_property
+    def work(self) -> str:
+        """A fresh folder for this run's intermediate tables."""
+        return run_dir(self.spark, "modelling")
+
     @cached_property
     def table(self) -> DataFrame:
         return tables.prepare_model_tables(retail_tables(self.spark, self.data_dir), self.root)
@@ -58,7 +64,7 @@ class ModelContext:
     @cached_property
     def split(self) -> DataFrame:
         return write_table(stratified_split(self.table.select("ROW_ID", "label"), 0.8, self.seed),
-                           f"{self.root}/split")
+                           f"{self.work}/split")
 
     def part(self, name: str) -> DataFrame:
         rows = self.split.filter(F.col("split") == name).select("ROW_ID")
@@ -75,7 +81,7 @@ class ModelContext:
     @cached_property
     def shuffles(self) -> DataFrame:
         train_rows = self.split.filter(F.col("split") == "train").select("ROW_ID", "label")
-        return write_table(shuffle_splits(train_rows, 5, 0.1, self.seed), f"{self.root}/shuffle_splits")
+        return write_table(shuffle_splits(train_rows, 5, 0.1, self.seed), f"{self.work}/shuffle_splits")
 
     def model_path(self, name: str) -> str:
         return f"{self.root}/models/{name}"
@@ -159,7 +165,7 @@ def out_of_fold(spark: SparkSession, data_dir: str, method: str = "label") -> Da
 
 
 def fit_stack(ctx: ModelContext) -> stacking.StackedModel:
-    model, _ = stacking.fit_stack(ctx.train, stack_bases(), PRESETS["stack_final"], ctx.root + "/stack_work", 5,
+    model, _ = stacking.fit_stack(ctx.train, stack_bases(), PRESETS["stack_final"], ctx.work + "/stack", 5,
                                   ctx.seed, "label", True)
     model.save(ctx.model_path("stack"))
     return model
@@ -205,7 +211,7 @@ def shapley_values(spark: SparkSession, data_dir: str, n: int = 1000, max_coalit
     written to `<root>/shapley_values` and returned read back."""
     ctx = ModelContext(spark, data_dir)
     model = fit_stack(ctx)
-    rows = write_table(ctx.test.orderBy("ROW_ID").limit(n), ctx.root + "/shapley_rows")
+    rows = write_table(ctx.test.orderBy("ROW_ID").limit(n), ctx.work + "/shapley_rows")
     feats = ctx.features
 
     def predict_fn(df):
@@ -218,7 +224,6 @@ def shapley_values(spark: SparkSession, data_dir: str, n: int = 1000, max_coalit
 
 def stored_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     path = ModelContext(spark, data_dir).root + "/shapley_values"
-    from trialcart.session import path_exists
     if path_exists(spark, path + "/_SUCCESS"):
         return spark.read.parquet(path)
     return shapley_values(spark, data_dir)
@@ -274,7 +279,7 @@ def tune_stack(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
     for s in tuning.split_numbers(ctx.shuffles):
         fit_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "fit")
         val_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "validate")
-        work = f"{ctx.root}/tune_stack/split_{s}"
+        work = f"{ctx.work}/tune_stack/split_{s}"
         both = write_table(stacking.out_of_fold(fit_rows, bases, 5, ctx.seed, "both"), f"{work}/oof")
         oof = {"label": both, "probability": both.withColumn("prediction", F.col("prediction_probability"))}
         refit = dict(zip(bases, run_all([lambda s=spec: learners.fit(s, fit_rows) for spec in bases.values()])))

@@ -20,6 +20,7 @@ from trialcart.operators.lines import DEFAULT_CATEGORIES, category_lines
 from trialcart.operators.promotions import category_promotions, with_promotion
 from trialcart.operators.redemptions import redeemed_products, with_redemption
 from trialcart.plans import category
+from trialcart.session import run_dir
 from trialcart.sources.tables import RetailTables, write_table
 
 MARKETING_SOURCES = {"display": "display", "mailer": "mailer", "campaign": "CAMPAIGN", "description": "DESCRIPTION"}
@@ -72,7 +73,7 @@ def build_category_table(t: RetailTables, out_dir: str, categories=DEFAULT_CATEG
     sits under a join.
     """
     spark = t.spark
-    facts = write_table(enriched_facts(t, categories), f"{out_dir}/category_facts_wide_input")
+    facts = write_table(enriched_facts(t, categories), run_dir(spark, "category-facts"))
     vocab = fit_vocabulary(facts, t.demographics)
     write_table(spark.createDataFrame([(f, lv, i) for f, lvs in vocab.items() for i, lv in enumerate(lvs)],
                                       "family string, level string, position int"), f"{out_dir}/category_vocabulary")
