@@ -8,6 +8,7 @@ from trialcart.plans import category, reviews
 from trialcart.sources.schemas import SCHEMAS
 from trialcart.sources.tables import retail_tables
 
+# Made-up basket lines for the hand-worked case.
 LINES = [
     # ROW_ID, household, basket, DAY, product, qty, sales, store, retail, time, week, coupon, match
     (1, 1, 100, 10, 10, 2, 3.00, 1, -1.00, 900, 2, 0.0, 0.0),

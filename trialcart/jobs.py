@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a Spark session and the folder holding the retail
 Parquet sources (`<name>.parquet`) and returns the job's result DataFrame.
 
-Parameters are the study's defaults; the functions they call take every
+Parameters are the analysis defaults; the functions they call take every
 parameter explicitly for other categories and cut-offs.
 """
 

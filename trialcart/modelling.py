@@ -150,7 +150,7 @@ def train_and_predict(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def unsupported_settings(spark: SparkSession, name: str) -> DataFrame:
-    """The study's settings of a learner that were reported as unsupported."""
+    """Settings of a learner that were reported as unsupported."""
     return spark.createDataFrame([(name, s) for s in learners.unsupported(PRESETS[name])], "learner string, setting string")
 
 

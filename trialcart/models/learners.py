@@ -1,14 +1,12 @@
-"""Tree learners on MLlib, with the study's final settings as presets.
+"""Tree learners on MLlib, with full-size and quick settings as presets.
 
-The study used four single-machine tree libraries.  Here every family is an
-MLlib estimator: a decision tree, a random forest and gradient-boosted
+Every learner family is an MLlib estimator: a decision tree, a random forest and gradient-boosted
 trees in two styles (deep trees with row and column sampling; shallow,
 coarsely binned trees).  MLlib's boosting is first-order and grows trees
-level by level, so it fills the role of the boosting libraries without
-reproducing their predictions.  A setting with no MLlib counterpart is
+level by level; both boosting styles are presets of it.  A setting with no MLlib counterpart is
 reported by `unsupported()`, never silently dropped.
 
-`REFERENCE` holds the study's final settings.  `QUICK` keeps each family's
+`FULL` holds the full-size final settings.  `QUICK` keeps each family's
 shape (criterion, sampling, weighting, binning, leaf sizes) with fewer
 rounds or trees and shallower boosted trees, for runs that must finish in
 minutes on one machine: MLlib runs one distributed pass per tree level, so
@@ -24,7 +22,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, Ran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-POSITIVE_WEIGHT = 1.965  # the study's fixed positive-class weight (negatives per positive)
+POSITIVE_WEIGHT = 1.965  # fixed positive-class weight (negatives per positive)
 
 
 @dataclass(frozen=True)
@@ -43,7 +41,7 @@ class Spec:
         return json.dumps({"family": self.family, "params": self.params, "weighting": self.weighting})
 
 
-REFERENCE = {
+FULL = {
     "tree": Spec("tree", {"impurity": "entropy", "maxDepth": 30, "minInstancesPerNode": 2, "minInfoGain": 1e-6,
                           "maxBins": 64}),
     "tree_balanced": Spec("tree", {"impurity": "entropy", "maxDepth": 25, "minInstancesPerNode": 3,
@@ -81,11 +79,11 @@ _QUICK_CHANGES = {
     "boosted_binned_bagged": {"maxIter": 20, "maxDepth": 4, "minInstancesPerNode": 20},
     "stack_final": {"maxIter": 15, "maxDepth": 3},
 }
-QUICK = {name: spec.with_params(**_QUICK_CHANGES.get(name, {})) for name, spec in REFERENCE.items()}
+QUICK = {name: spec.with_params(**_QUICK_CHANGES.get(name, {})) for name, spec in FULL.items()}
 
 
 def unsupported(spec: Spec) -> list[str]:
-    """The study's settings of this learner that MLlib has no counterpart for."""
+    """Settings of this learner's full-size configuration that MLlib has no counterpart for."""
     return list(spec.ignored)
 
 

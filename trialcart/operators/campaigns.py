@@ -1,7 +1,8 @@
 """Coupon campaigns: who was eligible for which product, and which campaign was running.
 
-The source study expands product x coupon x household and then masks the
-campaigns that were not running.  Here the purchases drive the join instead:
+Expanding product x coupon x household and then masking the campaigns that
+were not running would build a cross product.  Here the purchases drive the
+join instead:
 each category row meets only the coupon campaigns of its own product (at
 most the size of the campaign calendar), the day interval is a filter, and
 targeting is a semi-join, so the household x product cross product is never

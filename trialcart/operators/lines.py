@@ -72,8 +72,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def category_rows(lines: DataFrame, product: DataFrame, categories: str | Iterable[str] = DEFAULT_CATEGORIES) -> DataFrame:
     """Price-valid category lines, one per (household_key, BASKET_ID, PRODUCT_ID), highest ROW_ID kept.
 
-    Repeated basket lines are collapsed without summing them, as the source
-    study does before it joins promotions.
+    Repeated basket lines are collapsed without summing them before
+    promotions are joined.
     """
     priced = valid_price_lines(category_lines(lines, product, categories))
     return keep_last(priced, ["household_key", "BASKET_ID", "PRODUCT_ID"])

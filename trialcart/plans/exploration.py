@@ -1,7 +1,6 @@
 """Exploration jobs: first lines, purchase spans, coupon matches, audits, previews.
 
-These restate the source study's data deep dive as distributed jobs over
-whole tables: how households first meet a product, how often they come
+These are the data deep dive as distributed jobs over whole tables: how households first meet a product, how often they come
 back, how coupons and promotions show up on the lines, and how clean the
 lines are.
 """

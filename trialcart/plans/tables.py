@@ -26,7 +26,7 @@ from trialcart.sources.tables import RetailTables, write_table
 MARKETING_SOURCES = {"display": "display", "mailer": "mailer", "campaign": "CAMPAIGN", "description": "DESCRIPTION"}
 NOMINAL_FAMILIES = ("marital_status", "homeowner", "hhcomp", "kid_category")
 BAND_FAMILIES = ("age", "income", "hhsize")
-# Indicators the study leaves out of every model as irrelevant.
+# Indicators left out of every model as irrelevant (rare levels).
 EXCLUDED_INDICATORS = ("display_1", "display_5", "display_A", "campaign_6", "campaign_30", "description_TypeC")
 MODEL_PRICE_COLUMNS = ("shelf_price", "pct_disc", "pct_retail_disc", "pct_coupon_disc")
 
