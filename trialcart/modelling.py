@@ -22,6 +22,7 @@ from trialcart.models import explain, learners, stacking, tuning
 from trialcart.models.learners import QUICK, Spec
 from trialcart.models.metrics import binary_scores, confusion_counts, scores_from_counts
 from trialcart.models.parallel import run_all
+from trialcart.operators.encode import collect_vocabulary
 from trialcart.models.splits import shuffle_splits, stratified_folds, stratified_split
 from trialcart.plans import category, tables
 from trialcart.session import output_dir, path_exists, run_dir
@@ -51,7 +52,7 @@ class ModelContext:
 
     @cached_property
     def table(self) -> DataFrame:
-        return tables.prepare_model_tables(retail_tables(self.spark, self.data_dir), self.root)
+        return tables.prepare_model_tables(retail_tables(self.spark, self.data_dir), self.work)
 
     @cached_property
     def features(self) -> list[str]:
@@ -137,6 +138,7 @@ def fit_and_save(ctx: ModelContext, name: str, spec: Spec):
     ignored = learners.unsupported(spec)
     if ignored:
         log.warning("%s: settings without an MLlib counterpart, not applied: %s", name, ", ".join(ignored))
+    write_table(ctx.spark.read.parquet(f"{ctx.work}/category_vocabulary"), path + "_vocabulary")
     ctx.spark.createDataFrame([(name, spec.describe(), json.dumps(ctx.features), json.dumps(ignored))],
                               "name string, spec string, features string, unsupported string") \
         .coalesce(1).write.mode("overwrite").json(path + "_info")
@@ -186,7 +188,7 @@ def score_rows(spark: SparkSession, data_dir: str, name: str = "tree") -> DataFr
     info = spark.read.json(path + "_info").first()
     feats = json.loads(info["features"])
     t = retail_tables(spark, data_dir)
-    vocab = tables.read_vocabulary(spark, ctx.root)
+    vocab = collect_vocabulary(spark.read.parquet(path + "_vocabulary"))
     facts = tables.enriched_facts(t).filter((F.col("WEEK_NO") > 30) & F.col("age_ordinal").isNotNull())
     encoded = tables.encode(facts, vocab)
     missing = [f for f in feats if f not in encoded.columns]
