@@ -184,25 +184,38 @@ def pearson_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
 
     Built from `covar_samp` and `var_samp` (streaming, numerically stable
     moments); a constant column has variance exactly 0 there, and
-    `try_divide` turns the correlation into NULL instead of an error.
+    `try_divide` turns the correlation into NULL instead of an error.  Columns
+    without NULLs share one variance each; a pair involving a column with
+    NULLs restricts both variances to the pair's complete rows.
     """
-    aggs, structs = [], []
+    nulls = frame.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns]).first()
+    full = {c for c in columns if nulls[c] == 0}
+    x = {c: F.col(c).cast("double") for c in columns}
+    aggs = [F.var_samp(x[c]).alias(f"v_{c}") for c in columns if c in full]
+    structs = []
     for i, (a, b) in enumerate(combinations(columns, 2)):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-        aggs += [F.covar_samp(xa, xb).alias(f"p{i}_c"), F.var_samp(xa).alias(f"p{i}_a"), F.var_samp(xb).alias(f"p{i}_b")]
+        if a in full and b in full:
+            aggs.append(F.covar_samp(x[a], x[b]).alias(f"p{i}_c"))
+            va, vb = F.col(f"v_{a}"), F.col(f"v_{b}")
+        else:
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            xa, xb = F.when(both, x[a]), F.when(both, x[b])
+            aggs += [F.covar_samp(xa, xb).alias(f"p{i}_c"), F.var_samp(xa).alias(f"p{i}_a"),
+                     F.var_samp(xb).alias(f"p{i}_b")]
+            va, vb = F.col(f"p{i}_a"), F.col(f"p{i}_b")
         structs.append(F.struct(F.lit("pearson").alias("method"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.try_divide(F.col(f"p{i}_c"), F.sqrt(F.col(f"p{i}_a") * F.col(f"p{i}_b"))).alias("value")))
+                                F.try_divide(F.col(f"p{i}_c"), F.sqrt(va * vb)).alias("value")))
     return frame.agg(*aggs).select(_long(structs).alias("_r")).select("_r.*")
 
 
-def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
-    """Spearman correlation (Pearson over average ranks) of every pair of numeric columns.
+def matrix_pairs(frame: DataFrame, method: str, columns=NUMERIC_COLUMNS) -> DataFrame:
+    """Pearson or Spearman (Pearson over average ranks) correlation of every pair of numeric columns.
 
-    Ranking is MLlib's distributed Spearman (a global sort, ties sharing the
-    average rank).  Only rows where both columns are non-NULL count, so the
-    columns without NULLs are ranked together in one call and each column
-    with NULLs gets calls over its own complete rows.
+    MLlib's `Correlation` computes a whole matrix in one distributed pass (for
+    Spearman after a global sort that gives tied values their average rank);
+    a column with no variance yields NULL.  Only rows where both columns are
+    non-NULL count, so the columns without NULLs form one matrix and each pair
+    involving a column with NULLs gets its own call over its complete rows.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
@@ -219,18 +232,22 @@ def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     results = []
     for cols, pairs in groups:
         sub = frame.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-        vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(sub).select("_v")
         if sub.limit(2).count() < 2:
             results += [(a, b, None) for a, b in pairs]
             continue
-        matrix = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
+        vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(sub).select("_v")
+        matrix = Correlation.corr(vec, "_v", method).first()[0].toArray()
         for a, b in pairs:
             v = float(matrix[cols.index(a), cols.index(b)])
             results.append((a, b, None if v != v else v))
-    return spark.createDataFrame([("spearman", a, b, v) for a, b, v in results],
+    return spark.createDataFrame([(method, a, b, v) for a, b, v in results],
                                  "method string, col_a string, col_b string, value double")
 
 
+def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
+    return matrix_pairs(frame, "spearman", columns)
+
+
 def cramers_v_pairs(frame: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
     """Cramer's V of every pair of text/boolean columns over rows where both are non-NULL.
 
