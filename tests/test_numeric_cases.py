@@ -76,3 +76,23 @@ def test_shapley_of_an_and_gate(spark):
 
     phi = {r["feature"]: r["phi"] for r in kernel_shap(gate, rows, background, ["a", "b", "c"]).collect()}
     assert phi == pytest.approx({"a": 0.5, "b": 0.5, "c": 0.0})
+
+
+def test_sampled_shapley_keeps_efficiency(spark):
+    # Made-up rows: the model predicts 1 when the feature sum exceeds 4.
+    import random
+    rng = random.Random(4)
+    pts = [(i, Vectors.dense([float(rng.random() < 0.5) for _ in range(10)])) for i in range(12)]
+    rows = spark.createDataFrame(pts, ["ROW_ID", "features"])
+
+    def model(df):
+        x = vector_to_array("features")
+        total = sum((x[j] for j in range(10)), F.lit(0.0))
+        return df.withColumn("prediction", (total > 4).cast("double"))
+
+    phi = kernel_shap(model, rows, rows, [f"f{j}" for j in range(10)], max_coalitions=64, seed=1)
+    sums = {r["ROW_ID"]: r["s"] for r in phi.groupBy("ROW_ID").agg(F.sum("phi").alias("s")).collect()}
+    preds = {r["ROW_ID"]: r["prediction"] for r in model(rows).collect()}
+    mean = sum(preds.values()) / len(preds)
+    for rid, s in sums.items():
+        assert s == pytest.approx(preds[rid] - mean, abs=1e-6)
