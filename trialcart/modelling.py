@@ -22,6 +22,7 @@ from trialcart.models import explain, learners, stacking, tuning
 from trialcart.models.learners import QUICK, Spec
 from trialcart.models.metrics import binary_scores, confusion_counts, scores_from_counts
 from trialcart.models.parallel import run_all
+from trialcart.operators.aggregates import one_row_join
 from trialcart.operators.encode import collect_vocabulary
 from trialcart.models.splits import shuffle_splits, stratified_folds, stratified_split
 from trialcart.plans import category, tables
@@ -108,16 +109,16 @@ def majority_baseline(split: DataFrame) -> DataFrame:
         F.when(F.count(F.when(F.col("label") == 1, 1)) > F.count(F.when(F.col("label") == 0, 1)), 1)
         .otherwise(0).alias("predicted"))
     test = split.filter(F.col("split") == "test")
-    scored = test.join(F.broadcast(train), how="inner", on=F.lit(True)).withColumn("prediction", F.col("predicted"))
+    scored = one_row_join(test, train).withColumn("prediction", F.col("predicted"))
     counts = confusion_counts(scored)
-    return scores_from_counts(counts.join(F.broadcast(train), how="inner", on=F.lit(True))).select(
+    return scores_from_counts(one_row_join(counts, train)).select(
         "predicted", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy")
 
 
 def stratified_guess(split: DataFrame, seed: int = SEED) -> DataFrame:
     """Each test row predicted 1 with probability p = train positive share (seeded per ROW_ID)."""
     prior = split.filter(F.col("split") == "train").agg(F.avg(F.col("label").cast("double")).alias("p"))
-    test = split.filter(F.col("split") == "test").join(F.broadcast(prior), how="inner", on=F.lit(True))
+    test = one_row_join(split.filter(F.col("split") == "test"), prior)
     # Salted apart from the split's own hash, which decides which rows are test rows.
     return test.withColumn("prediction", (seeded_uniform(seed, F.lit("guess"), "ROW_ID") < F.col("p")).cast("int"))
 
@@ -126,7 +127,7 @@ def stratified_baseline(split: DataFrame, seed: int = SEED) -> DataFrame:
     guessed = stratified_guess(split, seed)
     stats = guessed.groupBy().agg(F.first("p").alias("p"), F.avg(F.col("prediction").cast("double")).alias("pred_share"))
     scores = binary_scores(guessed)
-    return stats.join(F.broadcast(scores), how="inner", on=F.lit(True)).select(
+    return one_row_join(stats, scores).select(
         "p", "pred_share", "precision", "recall", "f1", "accuracy")
 
 
@@ -314,7 +315,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(rows.select(F.lit("majority").alias("model"), F.lit(part).alias("partition"), "label", "prediction"))
     prior = split.filter(F.col("split") == "train").agg(F.avg(F.col("label").cast("double")).alias("p"))
     for part in ("train", "test"):
-        rows = split.filter(F.col("split") == part).join(F.broadcast(prior), how="inner", on=F.lit(True))
+        rows = one_row_join(split.filter(F.col("split") == part), prior)
         rows = rows.withColumn("prediction", (seeded_uniform(ctx.seed, F.lit("guess"), "ROW_ID") < F.col("p")).cast("int"))
         parts.append(rows.select(F.lit("stratified").alias("model"), F.lit(part).alias("partition"), "label", "prediction"))
     models = dict(zip(COMPARED, run_all([lambda n=name: learners.fit(PRESETS[n], ctx.train) for name in COMPARED])))

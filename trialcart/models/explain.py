@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from trialcart.operators.aggregates import one_row_join
+
 
 def gain_importance(model, features: list[str]) -> DataFrame:
     """feature, importance (normalised total impurity gain), rank (ties by name)."""
@@ -131,12 +133,12 @@ def kernel_shap(predict_fn, rows: DataFrame, background: DataFrame, features: li
     design = spark.createDataFrame([(int(j), int(i), float(big_m[j, i])) for j in range(d) for i in range(m)
                                     if big_m[j, i] != 0.0], "_j int, _ci int, _w double")
     consts = spark.createDataFrame([(int(j), features[j], float(c[j])) for j in range(d)], "_j int, feature string, _c double")
-    vv = v.join(F.broadcast(v0), how="inner", on=F.lit(True))
+    vv = one_row_join(v, v0)
     partial = (vv.join(F.broadcast(design), "_ci").groupBy("ROW_ID", "_j")
                .agg(F.sum(F.col("_w") * (F.col("_v") - F.col("_v0"))).alias("_my")))
-    base = fx.join(F.broadcast(v0), how="inner", on=F.lit(True)).join(F.broadcast(consts), how="inner", on=F.lit(True))
     values = x.select("ROW_ID", F.posexplode("_x").alias("_j", "value"))
-    out = (base.join(partial, ["ROW_ID", "_j"], "left").join(values, ["ROW_ID", "_j"])
+    base = one_row_join(values.join(fx, "ROW_ID").join(F.broadcast(consts), "_j"), v0)
+    out = (base.join(partial, ["ROW_ID", "_j"], "left")
            .select("ROW_ID", "feature", "value",
                    (F.coalesce("_my", F.lit(0.0)) + F.col("_c") * (F.col("_fx") - F.col("_v0"))).alias("phi")))
     return out

@@ -22,6 +22,8 @@ from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, Ran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialcart.operators.aggregates import one_row_join
+
 POSITIVE_WEIGHT = 1.965  # fixed positive-class weight (negatives per positive)
 
 
@@ -114,7 +116,7 @@ def class_weight_table(train: DataFrame, label: str = "label", fixed: float = PO
               .when(mode == "balanced", (n0 + n1) / (2.0 * rows))
               .when(mode == "fixed", F.when(lab == 1, F.lit(fixed)).otherwise(F.lit(1.0)))
               .otherwise(F.when(lab == 1, F.try_divide(n0.cast("double"), n1)).otherwise(F.lit(1.0))))
-    return modes.join(F.broadcast(counts), how="inner", on=F.lit(True)).select(
+    return one_row_join(modes, counts).select(
         "mode", "label", rows.alias("rows"), weight.alias("weight"))
 
 

@@ -38,12 +38,16 @@ def purchase_spans(lines: DataFrame, purchases: Column | None = None) -> DataFra
 
 
 def one_row_join(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame (a global aggregate) to every row.
+    """Attach the columns of a one-row summary (a global aggregate) to every row as typed literals.
 
-    The right side is an aggregate without grouping keys, so it has exactly
-    one row and broadcasting it is always safe.
+    The summary is fetched once (a handful of scalars reach the driver) and
+    becomes constants of the plan, so no join is needed.  A summary with no
+    row (an aggregate filtered away) leaves no rows, as an inner join would.
     """
-    return df.join(F.broadcast(scalars), how="inner", on=F.lit(True))
+    row = scalars.first()
+    if row is None:
+        return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in scalars.schema.fields}).limit(0)
+    return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in scalars.schema.fields})
 
 
 def equal_width_bins(values: DataFrame, column: str, bins: int) -> DataFrame:

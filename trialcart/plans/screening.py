@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialcart.operators.aggregates import value_counts
+from trialcart.operators.aggregates import one_row_join, value_counts
 from trialcart.operators.labels import first_line_flags
 from trialcart.operators.lines import with_product
 from trialcart.sources.tables import RetailTables
@@ -56,7 +56,7 @@ def distinct_counts(t: RetailTables) -> DataFrame:
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.join(F.broadcast(p), how="inner", on=F.lit(True))
+        out = one_row_join(out, p)
     return out
 
 

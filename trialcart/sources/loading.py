@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialcart.operators.aggregates import one_row_join
 from trialcart.operators.dedupe import duplicate_rows
 from trialcart.sources.schemas import MONEY_COLUMNS, SCHEMAS
 from trialcart.sources.tables import nan_money_to_null, read_parquet, source_path, write_table
@@ -54,7 +55,7 @@ def load_reference_tables(spark: SparkSession, data_dir: str, out_dir: str) -> D
         counts = stored.agg(F.count(F.lit(1)).alias("rows"),
                             F.count(F.when(F.col(first).isNull(), F.lit(1))).alias("null_key_rows"))
         distinct = stored.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        reports.append(counts.join(F.broadcast(distinct), how="inner", on=F.lit(True)).select(
+        reports.append(one_row_join(counts, distinct).select(
             F.lit(name).alias("table_name"), "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
             "null_key_rows"))
     out = reports[0]
