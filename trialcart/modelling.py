@@ -278,24 +278,26 @@ def tune_stack(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
     cands = tuning.grid_candidates(grid)
     bases = stack_bases()
     names = list(bases)
-    scores = {tuning.candidate_text(c): [] for c in cands}
-    for s in tuning.split_numbers(ctx.shuffles):
+    def split_scores(s: int) -> list[float]:
         fit_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "fit")
         val_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "validate")
         work = f"{ctx.work}/tune_stack/split_{s}"
         both = write_table(stacking.out_of_fold(fit_rows, bases, 5, ctx.seed, "both"), f"{work}/oof")
         oof = {"label": both, "probability": both.withColumn("prediction", F.col("prediction_probability"))}
-        refit = dict(zip(bases, run_all([lambda s=spec: learners.fit(s, fit_rows) for spec in bases.values()])))
+        refit = dict(zip(bases, run_all([lambda sp=spec: learners.fit(sp, fit_rows) for spec in bases.values()])))
 
-        def candidate_f1(c, refit=refit, oof=oof, fit_rows=fit_rows, val_rows=val_rows):
+        def candidate_f1(c):
             final = PRESETS["stack_final"].with_params(**{k: v for k, v in c.items() if k not in ("method", "passthrough")})
             wide = stacking.wide_base_outputs(oof[c["method"]], names)
             final_model = stacking.fit_final(wide, fit_rows, names, final, c["passthrough"])
             model = stacking.StackedModel(refit, final_model, c["method"], c["passthrough"])
             return binary_scores(learners.predict(model, val_rows)).first()["f1"]
 
-        for c, f1 in zip(cands, run_all([lambda c=c: candidate_f1(c) for c in cands])):
-            scores[tuning.candidate_text(c)].append(f1)
+        return run_all([lambda c=c: candidate_f1(c) for c in cands])
+
+    numbers = tuning.split_numbers(ctx.shuffles)
+    per_split = run_all([lambda s=s: split_scores(s) for s in numbers], parallelism=2)
+    scores = {tuning.candidate_text(c): [f1s[i] for f1s in per_split] for i, c in enumerate(cands)}
     return tuning.ranked_candidates(spark, list(scores.items()))
 
 
