@@ -18,7 +18,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark import SparkContext
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
+                                       GBTClassificationModel, GBTClassifier, RandomForestClassificationModel,
+                                       RandomForestClassifier)
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +140,6 @@ def fit(spec: Spec, train: DataFrame, seed: int = 7):
 
 def predict(model, rows: DataFrame) -> DataFrame:
     """ROW_ID, label, prediction (int) and probability of label 1."""
-    from pyspark.ml.functions import vector_to_array
     scored = model.transform(rows)
     out = scored.select("ROW_ID", *(["label"] if "label" in rows.columns else []),
                         F.col("prediction").cast("int").alias("prediction"),
@@ -147,10 +151,6 @@ def predict(model, rows: DataFrame) -> DataFrame:
 
 def load_model(path: str):
     """Load a saved MLlib tree model of any of the three families, by the class its metadata names."""
-    from pyspark import SparkContext
-    from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClassificationModel,
-                                           RandomForestClassificationModel)
-    from pyspark.ml.util import DefaultParamsReader
     kinds = {cls.__name__: cls for cls in (DecisionTreeClassificationModel, RandomForestClassificationModel,
                                            GBTClassificationModel)}
     meta = DefaultParamsReader.loadMetadata(path, SparkContext.getOrCreate())
