@@ -9,6 +9,7 @@ stratified split, so all scores refer to the same test rows.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from dataclasses import dataclass
@@ -43,8 +44,9 @@ class ModelContext:
 
     @property
     def root(self) -> str:
-        """Folder of the named results (model tables, saved models, attributions)."""
-        return output_dir(self.spark) + "/yogurt"
+        """Folder of the named results (saved models, attributions) of this source folder."""
+        key = hashlib.md5(self.data_dir.rstrip("/").encode()).hexdigest()[:12]
+        return f"{output_dir(self.spark)}/yogurt/{key}"
 
     @cached_property
     def work(self) -> str:
