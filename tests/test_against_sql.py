@@ -7,9 +7,12 @@ from conftest import duck, rows_of, sql_rows
 from trialcart import jobs, modelling
 from trialcart.plans import category, exploration, profile, reviews, screening
 from trialcart.sources import loading
+from trialcart.sources.tables import retail_tables
 
 PAIRS = {
     "screen_categories": (jobs.screen_categories, screening.SCREEN_CATEGORIES_SQL),
+    "category_trial_rates": (lambda spark, d: screening.category_trial_rates(retail_tables(spark, d)),
+                             screening.CATEGORY_TRIAL_RATES_SQL),
     "value_counts": (jobs.value_counts, screening.VALUE_COUNTS_SQL),
     "distinct_counts": (jobs.distinct_counts, screening.DISTINCT_COUNTS_SQL),
     "category_lines": (jobs.category_lines, category.CATEGORY_LINES_SQL),

@@ -10,18 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialcart.operators.aggregates import one_row_join, value_counts
-from trialcart.operators.labels import first_line_flags
 from trialcart.operators.lines import with_product
 from trialcart.sources.tables import RetailTables
 
 
 def category_trial_rates(t: RetailTables) -> DataFrame:
-    """Lines and first-line share per COMMODITY_DESC (as stored); unknown products and NULL categories drop out."""
-    flags = first_line_flags(t.transactions)
-    lined = flags.join(t.product.select("PRODUCT_ID", "COMMODITY_DESC"), "PRODUCT_ID")
+    """Lines and first-line share per COMMODITY_DESC (as stored); unknown products and NULL categories drop out.
+
+    Every household-product pair has exactly one first line, and all lines of
+    a pair share its product's category, so a category's first lines number
+    its distinct pairs: the share needs no per-line flag and no join back to
+    the lines.  The distinct count aggregates per (category, household,
+    product) first, combined map-side.
+    """
+    lined = t.transactions.select("household_key", "PRODUCT_ID").join(
+        t.product.select("PRODUCT_ID", "COMMODITY_DESC"), "PRODUCT_ID")
     return (lined.filter(F.col("COMMODITY_DESC").isNotNull())
             .groupBy("COMMODITY_DESC")
-            .agg(F.count(F.lit(1)).alias("lines"), F.avg("first_line").alias("first_share")))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 (F.count_distinct("household_key", "PRODUCT_ID") / F.count(F.lit(1))).alias("first_share")))
 
 
 def screen_categories(t: RetailTables, min_lines: int = 40000) -> DataFrame:
@@ -75,6 +82,16 @@ def approx_distinct_buyers(t: RetailTables, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("PRODUCT_ID", rsd).cast("double").alias("products_approx")))
 
 
+CATEGORY_TRIAL_RATES_SQL = """
+WITH flagged AS (
+  SELECT t.*, CASE WHEN row_number() OVER (PARTITION BY household_key, PRODUCT_ID ORDER BY DAY, ROW_ID) = 1
+                   THEN 1 ELSE 0 END AS first_line
+  FROM transaction_data t)
+SELECT p.COMMODITY_DESC, count(*) AS lines, avg(first_line) AS first_share
+FROM flagged f JOIN product p ON f.PRODUCT_ID = p.PRODUCT_ID
+WHERE p.COMMODITY_DESC IS NOT NULL
+GROUP BY p.COMMODITY_DESC"""
+
 SCREEN_CATEGORIES_SQL = """
 WITH flagged AS (
   SELECT t.*, CASE WHEN row_number() OVER (PARTITION BY household_key, PRODUCT_ID ORDER BY DAY, ROW_ID) = 1
