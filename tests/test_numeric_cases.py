@@ -96,3 +96,12 @@ def test_sampled_shapley_keeps_efficiency(spark):
     mean = sum(preds.values()) / len(preds)
     for rid, s in sums.items():
         assert s == pytest.approx(preds[rid] - mean, abs=1e-6)
+
+
+def test_moment_key_orders_like_the_pair(spark):
+    from trialcart.operators.labels import moment_key
+    edge = [-2147483648, -1, 0, 1, 2359, 2147483647]
+    pairs = [(d, t) for d in edge for t in edge]
+    df = spark.createDataFrame(pairs, "DAY int, TRANS_TIME int").select("DAY", "TRANS_TIME", moment_key().alias("k"))
+    by_key = [(r["DAY"], r["TRANS_TIME"]) for r in df.orderBy("k").collect()]
+    assert by_key == sorted(pairs)

@@ -43,21 +43,33 @@ def first_line_flags(lines: DataFrame) -> DataFrame:
                           F.col("_first_row").isNotNull().cast("int").alias("first_line"))
 
 
+def moment_key() -> F.Column:
+    """(DAY, TRANS_TIME) as one bigint that sorts the same way: DAY in the high 32 bits, TRANS_TIME
+    with its sign bit flipped in the low 32 bits.
+
+    Built from shifts and bit operations, so it is exact for any pair of
+    32-bit integers and never overflows; a plain `min` over it (a hash
+    aggregate) finds the earliest moment.
+    """
+    high = F.shiftleft(F.col("DAY").cast("bigint"), 32)
+    low = F.col("TRANS_TIME").cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)).bitwiseXOR(F.lit(0x80000000))
+    return high.bitwiseOR(low)
+
+
 def with_first_purchase(category: DataFrame, require_complete: bool = True) -> DataFrame:
     """Add `first_purchase` to category lines (which carry the 12 line and 6 product columns).
 
     The earliest moment of each pair is aggregated first and joined back on
-    (pair, DAY, TRANS_TIME), so only the lines at that moment match.
+    (pair, moment), so only the lines at that moment match.
     """
-    earliest = (category.groupBy(*PAIR)
-                .agg(F.min(F.struct("DAY", "TRANS_TIME")).alias("_m"))
-                .select(*PAIR, F.col("_m.DAY").alias("DAY"), F.col("_m.TRANS_TIME").alias("TRANS_TIME"),
-                        F.lit(True).alias("_at_first")))
-    joined = category.join(earliest, [*PAIR, "DAY", "TRANS_TIME"], "left")
+    keyed = category.withColumn("_moment", moment_key())
+    earliest = (keyed.groupBy(*PAIR).agg(F.min("_moment").alias("_moment"))
+                .withColumn("_at_first", F.lit(True)))
+    joined = keyed.join(earliest, [*PAIR, "_moment"], "left")
     label = F.coalesce(F.col("_at_first"), F.lit(False))
     if require_complete:
         label = label & row_complete(LABEL_COLUMNS)
-    return joined.withColumn("first_purchase", label).drop("_at_first").select(*category.columns, "first_purchase")
+    return joined.withColumn("first_purchase", label).select(*category.columns, "first_purchase")
 
 
 def first_purchase_lines(category: DataFrame, from_week: int = 13, keep_from_week: int = 30) -> DataFrame:
