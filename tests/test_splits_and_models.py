@@ -107,3 +107,12 @@ def test_stack_saves_and_reloads(planted, spark, tmp_path):
     a = sorted(learners.predict(model, planted).collect())
     b = sorted(learners.predict(again, planted).collect())
     assert a == b
+
+
+def test_scoring_with_the_saved_vocabulary_matches_the_fitted_model(spark, smoke_dir):
+    from trialcart import modelling
+    ctx = modelling.ModelContext(spark, smoke_dir)
+    model = modelling.fit_and_save(ctx, "tree", modelling.PRESETS["tree"])
+    before = {r["ROW_ID"]: r["prediction"] for r in learners.predict(model, ctx.frame).collect()}
+    after = {r["ROW_ID"]: r["prediction"] for r in modelling.score_rows(spark, smoke_dir, "tree").collect()}
+    assert after == before
