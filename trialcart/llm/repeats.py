@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trialcart.llm.words import slices, word_hashes, word_runs
 
 PHRASE = 20
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 PACKED = "part int, hashes binary, docs binary, starts binary"
 FACTORED = "doc_id long, n_words long, n_removed long, factors array<struct<start:int,length:int>>, text string"
 
@@ -35,6 +35,17 @@ def parts_for(docs: DataFrame, most: int = BLOCK_BYTES) -> int:
     return max(1, round((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / most))
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Slowly changing numbers as compressed differences."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return len(steps).to_bytes(8, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    return np.cumsum(np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd"), np.int64))
+
+
 def packed(part: np.ndarray, hashes: np.ndarray | None, docs: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each part, holding the arrays of its entries in their order."""
     order = np.argsort(part.astype(np.int32), kind="stable")
@@ -42,14 +53,15 @@ def packed(part: np.ndarray, hashes: np.ndarray | None, docs: np.ndarray, starts
     if not len(numbers):
         return
     cuts = [*cuts.tolist(), len(part)]
-    columns = [[x[order[a:b]].tobytes() if x is not None else b"" for a, b in zip(cuts, cuts[1:])]
-               for x in (hashes, docs.astype(np.int64), starts.astype(np.uint32))]
+    columns = [[x[order[a:b]].tobytes() if x is not None else b"" for a, b in zip(cuts, cuts[1:])] if x is hashes else
+               [squeeze(x[order[a:b]]) for a, b in zip(cuts, cuts[1:])] for x in (hashes, docs, starts)]
     yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
                                      names=["part", "hashes", "docs", "starts"])
 
 
-def unpacked(table: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in table[name]), kind)
+def unpacked(table: pa.Table, name: str) -> np.ndarray:
+    """The numbers of all rows in a row."""
+    return np.concatenate([np.zeros(0, np.int64), *(unsqueeze(x.as_py()) for x in table[name])])
 
 
 def index_blocks(parts: int, phrase: int):
@@ -59,11 +71,11 @@ def index_blocks(parts: int, phrase: int):
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in slices(batches, most=4 << 20):
+        for block in slices(batches, most=2 << 20):
             block = block.take(pa.compute.sort_indices(block["doc_id"]))
             hashes, text, starts = word_runs(*word_hashes(block["text"]), phrase)
             docs = block["doc_id"].to_numpy(zero_copy_only=False)[text]
-            first = np.unique(hashes, return_index=True)[1]
+            first = np.sort(np.unique(hashes, return_index=True)[1])
             yield from packed(hashes[first] % np.uint64(parts), hashes[first], docs[first], starts[first])
             again = np.ones(len(hashes), bool)
             again[first] = False
@@ -78,15 +90,15 @@ def look_up(parts: int):
     def find(table: pa.Table) -> pa.Table:
         own = pa.compute.greater(pa.compute.binary_length(table["hashes"]), 0)
         index, known = table.filter(own), table.filter(pa.compute.invert(own))
-        hashes, docs, starts = (unpacked(index, n, k) for n, k in
-                                (("hashes", np.uint64), ("docs", np.int64), ("starts", np.uint32)))
+        hashes = np.frombuffer(b"".join(x.as_py() for x in index["hashes"]), np.uint64)
+        docs, starts = unpacked(index, "docs"), unpacked(index, "starts")
         order = np.argsort(hashes, kind="stable")
         same = hashes[order][1:] == hashes[order][:-1]
         order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
         order = order[np.lexsort((starts[order], docs[order], hashes[order]))]
         order = order[1:][hashes[order][1:] == hashes[order][:-1]]
-        docs = np.concatenate([docs[order], unpacked(known, "docs", np.int64)])
-        starts = np.concatenate([starts[order], unpacked(known, "starts", np.uint32)])
+        docs = np.concatenate([docs[order], unpacked(known, "docs")])
+        starts = np.concatenate([starts[order], unpacked(known, "starts")])
         return pa.Table.from_batches(packed(docs % parts, None, docs, starts),
                                      schema=pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("hashes", "docs", "starts"))]))
 
@@ -103,7 +115,7 @@ def factors_of(starts: np.ndarray, phrase: int) -> tuple[np.ndarray, np.ndarray]
 
 def drop_factors(phrase: int):
     def drop(texts: pa.Table, found: pa.Table) -> pa.Table:
-        docs, starts = unpacked(found, "docs", np.int64), unpacked(found, "starts", np.uint32).astype(np.int64)
+        docs, starts = unpacked(found, "docs"), unpacked(found, "starts")
         order = np.lexsort((starts, docs))
         docs, starts = docs[order], starts[order]
         rows = []
