@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def index_blocks(parts: int, phrase: int):
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, most=2 << 20):
-            block = block.take(pa.compute.sort_indices(block["doc_id"]))
+            block = block.take(pc.sort_indices(block["doc_id"]))
             hashes, text, starts = word_runs(*word_hashes(block["text"]), phrase)
             docs = block["doc_id"].to_numpy(zero_copy_only=False)[text]
             first = np.sort(np.unique(hashes, return_index=True)[1])
@@ -88,8 +89,8 @@ def look_up(parts: int):
     """Of one part of the index, the places whose phrase stands earlier, dealt by document."""
 
     def find(table: pa.Table) -> pa.Table:
-        own = pa.compute.greater(pa.compute.binary_length(table["hashes"]), 0)
-        index, known = table.filter(own), table.filter(pa.compute.invert(own))
+        own = pc.greater(pc.binary_length(table["hashes"]), 0)
+        index, known = table.filter(own), table.filter(pc.invert(own))
         hashes = np.frombuffer(b"".join(x.as_py() for x in index["hashes"]), np.uint64)
         docs, starts = unpacked(index, "docs"), unpacked(index, "starts")
         order = np.argsort(hashes, kind="stable")

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def count_tokens(docs: DataFrame, model: str, limit: int = 4096) -> DataFrame:
         counts = token_counts(model)
         for batch in slices(batches):
             n = [counts.of(x.as_py() or "") for x in batch["text"]]
-            size = pa.compute.binary_length(batch["text"].fill_null("")).cast(pa.int64())
+            size = pc.binary_length(batch["text"].fill_null("")).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], size, pa.array(n, pa.int64()), pa.array([x > limit for x in n])],
                                              names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
 

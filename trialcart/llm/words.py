@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b" \t\n\r\x0b\x0c"
 SLICE_BYTES = 1 << 20
@@ -48,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a piece hold about `most` bytes, or one longer text."""
     for batch in batches:
-        sizes = np.frombuffer(pa.compute.binary_length(batch[text].fill_null("")).cast(pa.int64()).buffers()[1], np.int64,
+        sizes = np.frombuffer(pc.binary_length(batch[text].fill_null("")).cast(pa.int64()).buffers()[1], np.int64,
                               count=batch.num_rows)
         piece = np.cumsum(sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
