@@ -20,7 +20,7 @@ from trialcart.session import run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 32
-SHARD_ROWS = 50_000
+SHARD_ROWS = 5_000
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3
 

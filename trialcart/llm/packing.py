@@ -24,7 +24,7 @@ from trialcart.session import run_dir
 
 CAPACITY = 2048
 TRIES = 3000  # fillings that the search looks at before it takes the best so far
-RANKED_ROWS = 100_000
+RANKED_ROWS = 10_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trialcart.llm.words import slices
 
-REMEMBERED = 300_000  # words kept in a task's memory; all are forgotten when there are more
+REMEMBERED = 500_000  # words kept in a task's memory; all are forgotten when there are more
 SPACE_MARK = "▁"
 
 
@@ -76,6 +76,7 @@ class TokenIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.parts: dict[str, list[int]] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -84,10 +85,16 @@ class TokenIds(dict):
             raise ValueError(f"{path}: this tokenizer doesn't lower-case and split words as expected")
 
     def ids(self, word: str) -> list[int]:
-        if word.isascii() and word.isprintable() and not any(s in word for s in self.special):
-            return [t.id for part in self.PARTS.findall(word.lower()) for t in self.model.tokenize(part)]
+        if word.isascii() and word.isprintable() and not ("<|" in word and any(s in word for s in self.special)):
+            return [i for part in self.PARTS.findall(word.lower()) for i in self.parts.get(part) or self.merge(part)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def merge(self, part: str) -> list[int]:
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        self.parts[part] = found = [t.id for t in self.model.tokenize(part)]
+        return found
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
