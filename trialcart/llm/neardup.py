@@ -8,7 +8,7 @@ pairs link only after their full sets were compared.
 
 Documents with equal sets are one class from the start.  In each bucket of
 similar classes, all are first compared with one hub, not with each other; only
-classes that this leaves in different groups are compared further.
+buckets that this leaves in different groups are compared further, in blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from trialcart.llm.groups import components, stored
 from trialcart.llm.words import mix, slices, word_hashes, word_runs
 
 BANDS, ROWS = 24, 5
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
+BLOCK_ROWS = 256
 SKETCHED = "doc_id long, n_shingles long, set_sum long, set_mix long, bands array<long>"
 
 
@@ -101,6 +102,36 @@ def similar(k: int, percent: int):
     return compare
 
 
+def similar_groups(k: int, percent: int):
+    """Links between different groups, among the documents of two blocks of a bucket.
+
+    Shared shingles are counted for all of them at once, as products of 0/1
+    matrices; only links leave the task, not the pairs that were compared.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        hashes, text = shingle_sets(table["text"].combine_chunks(), k)
+        n = table.num_rows
+        size = np.bincount(text, minlength=n)
+        _, code, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = count[code] > 1
+        code, text = np.unique(code[shared], return_inverse=True)[1], text[shared]
+        order = np.argsort(code, kind="stable")
+        code, text = code[order], text[order]
+        both = np.zeros((n, n))
+        for start in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
+            a, b = np.searchsorted(code, [start, start + 4096])
+            has = np.zeros((n, 4096), np.float32)
+            has[text[a:b], code[a:b] - start] = 1
+            both += has @ has.T
+        rep, group = table["rep"].to_numpy(), table["component"].to_numpy()
+        linked = (100 * both >= percent * (size[:, None] + size - both)) & (group[:, None] != group) & (rep[:, None] > rep)
+        a, b = np.nonzero(linked)
+        return pa.table({"a": rep[a], "b": rep[b]})
+
+    return compare
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id linked, directly or through others) and kept.
 
@@ -114,8 +145,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     classes = stored(sketched.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")), "classes")
     members = classes.select("rep", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = members.join(shared, "bucket")
+    # The text that others were copied from meets more of them than they meet each other.
+    met = members.groupBy("rep").agg(F.sum("n").alias("met"))
+    members = stored(members.drop("n").join(met, "rep"), "buckets")
     texts = stored(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "bucket-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -131,15 +165,19 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         # Buckets whose classes aren't yet one group.
         placed = members.join(group, "rep")
         open_ = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min_by(F.struct("rep", "component"), F.xxhash64("rep", F.lit(turn))).alias("hub")).where("low < high")
+                                             F.max_by(F.struct("rep", "component"), F.struct("met", "rep") if turn == 0 else F.struct(F.xxhash64("rep", F.lit(turn)))).alias("hub"),
+                                             F.count("*").alias("n")).where("low < high")
         if turn < HUB_ROUNDS:
             pairs = placed.join(open_, "bucket").where(F.col("component") != F.col("hub.component")).select(
                 F.col("rep").alias("a"), F.col("hub.rep").alias("b"))
+            found = linked(pairs)
         else:  # the rest, so that no link is lost
-            left = placed.join(open_.select("bucket"), "bucket")
-            pairs = left.select("bucket", F.col("rep").alias("a"), F.col("component").alias("group_a")).join(
-                left.select("bucket", F.col("rep").alias("b"), F.col("component").alias("group_b")), "bucket").where("a < b and group_a <> group_b").select("a", "b")
-        found = stored(linked(pairs), "near-links")
+            blocks = placed.join(open_.select("bucket", F.floor(F.col("n") / BLOCK_ROWS).alias("last")), "bucket")
+            blocks = blocks.withColumn("own", F.pmod(F.xxhash64("rep"), F.col("last") + 1)).withColumn(
+                "other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+            found = blocks.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "rep", "component").join(
+                texts.withColumnRenamed("doc_id", "rep"), "rep").groupBy("bucket", "low", "high").applyInArrow(similar_groups(k, percent), "a long, b long")
+        found = stored(found, "near-links")
         if found.isEmpty():
             continue
         links = found if links is None else links.union(found)
