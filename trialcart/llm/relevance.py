@@ -1,10 +1,11 @@
 """Score documents by cross-entropy difference between a target and a background model.
 
 Both models predict a word from the one before it, over the same vocabulary:
-every word of the corpus.  The background model counts all documents, and the
-target model counts the chosen ones and falls back on the background where it
-has seen little.  A document's score is its mean loss under the background less
-that under the target, so text like the target scores above 0.
+every word of the corpus.  The background model counts all documents; the
+target model is an even blend of it with counts of the chosen documents.
+Neither counts the document being scored.  Its score is its mean loss under the
+background less that under the target: above 0 for text like the target, and
+log(1/2) at least.
 
 Word pairs are spread over tasks by their first word, in packed arrays, so one
 task has all counts of a context and adds up what its pairs give each document.
@@ -23,7 +24,7 @@ from trialcart.llm.repeats import parts_for, squeeze, unsqueeze
 from trialcart.llm.words import slices, word_hashes
 
 BLOCK_BYTES = 20 << 20
-FALLBACK = 20.0  # words of background that a context of the target model starts with
+BLEND = 0.5  # the background's share in the target model
 PACKED = "part int, pairs binary, docs binary, counts binary"
 
 
@@ -70,10 +71,13 @@ def add_up(table: pa.Table) -> pa.Table:
     chosen = np.where(counts < 0, -counts, 0)
     counts = np.abs(counts)
     context = pairs >> np.uint64(32)
-    expected = totals(pairs, counts) / totals(context, counts)
-    # A target document doesn't vouch for itself: its own pairs are left out of the target's counts.
-    seen, of = totals(pairs, chosen) - chosen, totals(context, chosen) - chosen
-    gain = counts * (np.log((seen + FALLBACK * expected) / (of + FALLBACK)) - np.log(expected))
+
+    def chance(own: np.ndarray) -> np.ndarray:
+        return (totals(pairs, own) - own) / np.maximum(totals(context, own) - own, 1)
+
+    target, background = chance(chosen), chance(counts)
+    # What no other document has is as unlikely for one model's own part as for the other's.
+    gain = counts * np.log((1 - BLEND) * target / np.where(background > 0, background, 1) + BLEND)
     ids, code = np.unique(docs, return_inverse=True)
     return pa.table({"doc_id": ids, "gain": np.bincount(code, gain), "words": np.bincount(code, counts).astype(np.int64)})
 
@@ -83,7 +87,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     `target` holds the doc_id of the documents to resemble.  Null texts and
     texts without words have 0 words and a null score; without any target all
-    scores are 0.
+    scores are log(1/2).
     """
     chosen = target.select(F.col("doc_id").cast("long").alias("target_id")).distinct()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
