@@ -24,7 +24,7 @@ from trialcart.llm.words import slices
 from trialcart.session import run_dir
 
 STEM = re.compile(r"(?<![^\W\d_])[^\W\d_]{1,4}")
-PRIOR_WORDS = 10_000.0
+PRIOR_SHARE = 0.1  # weight of the prior, as a share of all labelled text
 LEAST_Z = 2.5
 MOST_STEMS = 20_000  # of the classifier, by significance
 CALIBRATION_ROWS = 20_000  # labelled documents that calibrate scores, chosen by hash
@@ -60,8 +60,8 @@ def learn_stems(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], f
     total = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
     if not total["clean"] or not total["toxic"]:
         return {}, 0.0
-    prior = (F.col("clean") + F.col("toxic")) * (PRIOR_WORDS / (total["clean"] + total["toxic"]))
-    share = {k: (F.col(k) + prior) / (total[k] + PRIOR_WORDS) for k in ("toxic", "clean")}
+    prior, weight = (F.col("clean") + F.col("toxic")) * PRIOR_SHARE, (total["clean"] + total["toxic"]) * PRIOR_SHARE
+    share = {k: (F.col(k) + prior) / (total[k] + weight) for k in ("toxic", "clean")}
     odds = F.log(share["toxic"]) - F.log(share["clean"])
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     scored = counts.select("stem", odds.alias("odds"), (odds / spread).alias("z"), *(v.alias(f"{k}_share") for k, v in share.items()))
