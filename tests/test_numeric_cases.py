@@ -1,11 +1,13 @@
 """Small numeric cases with known answers."""
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from trialcart.models.explain import kernel_shap
+from trialcart.models.explain import kernel_shap, shapley_direction
+from trialcart.session import path_exists
 from trialcart.models.learners import class_weight_table
 from trialcart.models.metrics import binary_scores
 from trialcart.operators.aggregates import equal_width_bins, trailing_mean
@@ -105,3 +107,25 @@ def test_moment_key_orders_like_the_pair(spark):
     df = spark.createDataFrame(pairs, "DAY int, TRANS_TIME int").select("DAY", "TRANS_TIME", moment_key().alias("k"))
     by_key = [(r["DAY"], r["TRANS_TIME"]) for r in df.orderBy("k").collect()]
     assert by_key == sorted(pairs)
+
+
+def test_shapley_of_an_additive_model_with_many_features():
+    """With 60 features, only the first matters: its value is 1 and all others are 0."""
+    from trialcart.models.explain import coalition_design, shapley_solution
+
+    masks, weights = coalition_design(60, 512)
+    effect, share = shapley_solution(masks, weights)
+    values = effect @ masks[:, 0].astype(float) + share
+    assert np.allclose(values, np.eye(60)[0], atol=1e-9)
+    with pytest.raises(ValueError):
+        shapley_solution(*coalition_design(60, 64))
+
+
+def test_direction_keeps_the_values_of_an_indicator_apart(spark):
+    phi = spark.createDataFrame([(i, "flag", float(i > 0), 0.1) for i in range(10)], "ROW_ID int, feature string, value double, phi double")
+    assert [(r["low"], r["high"], r["rows"]) for r in shapley_direction(phi).orderBy("bucket").collect()] == [(0, 0, 1), (1, 1, 9)]
+
+
+def test_paths_are_looked_up_by_spark(spark, tmp_path):
+    assert path_exists(spark, str(tmp_path)) and path_exists(spark, f"file://{tmp_path}")
+    assert not path_exists(spark, str(tmp_path / "none"))

@@ -183,10 +183,14 @@ def stacked_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rows(spark: SparkSession, data_dir: str, name: str = "tree") -> DataFrame:
-    """Score all model rows with the saved classifier, encoding the rows with the saved vocabulary."""
+    """Score all model rows with the saved classifier, encoding the rows with the saved vocabulary.
+
+    A classifier is fitted and saved first only where none is there yet.
+    """
     ctx = ModelContext(spark, data_dir)
     path = ctx.model_path(name)
-    fit_and_save(ctx, name, PRESETS[name])
+    if not path_exists(spark, path + "_info/_SUCCESS"):
+        fit_and_save(ctx, name, PRESETS[name])
     model = learners.load_model(path)
     info = spark.read.json(path + "_info").first()
     feats = json.loads(info["features"])
@@ -211,7 +215,7 @@ def split_importance(spark: SparkSession, data_dir: str, name: str = "boosted_bi
     return explain.split_importance(spark, ctx.model_path(name), ctx.features)
 
 
-def shapley_values(spark: SparkSession, data_dir: str, n: int = 1000, max_coalitions: int = 64) -> DataFrame:
+def shapley_values(spark: SparkSession, data_dir: str, n: int = 1000, max_coalitions: int = 512) -> DataFrame:
     """Attributions of the stack's 0/1 prediction for the first n test rows (also the background),
     written to `<root>/shapley_values` and returned read back."""
     ctx = ModelContext(spark, data_dir)
@@ -251,7 +255,7 @@ def grid_search(spark: SparkSession, data_dir: str, name: str = TREE, grid=None)
     return tuning.search(PRESETS[name], cands, ctx.frame, ctx.shuffles, ctx.train, ctx.model_path(f"{name}_grid_best"))
 
 
-def random_search(spark: SparkSession, data_dir: str, name: str = TREE, space=None, n_iter: int = 4) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, name: str = TREE, space=None, n_iter: int = 30) -> DataFrame:
     ctx = ModelContext(spark, data_dir)
     cands = tuning.random_candidates(space or SPACE, n_iter, ctx.seed)
     return tuning.search(PRESETS[name], cands, ctx.frame, ctx.shuffles, ctx.train,

@@ -94,6 +94,8 @@ def shapley_solution(masks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray
     z = masks.astype(float)
     xp = z[:, :-1] - z[:, [-1]]
     w = weights
+    if np.linalg.matrix_rank(xp) < d - 1:
+        raise ValueError(f"{m} coalitions don't determine the values of {d} features; draw more")
     a = np.linalg.pinv(xp.T @ (xp * w[:, None])) @ (xp.T * w)  # (d-1) x m
     az = a @ z[:, -1]
     big_m = np.vstack([a, -a.sum(axis=0, keepdims=True)])
@@ -150,10 +152,15 @@ def shapley_importance(phi: DataFrame) -> DataFrame:
 
 def shapley_direction(phi: DataFrame, buckets: int = 5) -> DataFrame:
     """Per feature and value bucket (near-equal counts, ties kept together): value range, rows and
-    the mean and 10/50/90% quantiles of phi.  The windows run per feature over the explained rows."""
+    the mean and 10/50/90% quantiles of phi.  A feature with no more distinct values than buckets,
+    such as a 0/1 indicator, has a bucket for each value.  The windows run per feature over the
+    explained rows."""
     w = Window.partitionBy("feature").orderBy("value")
     n = F.count(F.lit(1)).over(Window.partitionBy("feature"))
-    raw = phi.withColumn("_raw", F.floor((F.rank().over(w) - 1) * buckets / n).cast("int"))
+    order = F.dense_rank().over(w)
+    kinds = F.max("_order").over(Window.partitionBy("feature"))
+    raw = phi.withColumn("_order", order).withColumn("_raw", F.when(kinds <= buckets, F.col("_order")).otherwise(
+        F.floor((F.rank().over(w) - 1) * buckets / n)).cast("int"))
     numbered = raw.withColumn("bucket", F.dense_rank().over(Window.partitionBy("feature").orderBy("_raw")).cast("int"))
     return numbered.groupBy("feature", "bucket").agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count(F.lit(1)).alias("rows"),
