@@ -145,11 +145,13 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     classes = stored(sketched.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")), "classes")
     members = classes.select("rep", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(shared, "bucket")
+    shared = stored(members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("rep")).alias("x"), F.bit_xor(F.xxhash64("rep", F.lit(1))).alias("y")).where("n > 1"), "shared-buckets")
     # The text that others were copied from meets more of them than they meet each other.
-    met = members.groupBy("rep").agg(F.sum("n").alias("met"))
-    members = stored(members.drop("n").join(met, "rep"), "buckets")
+    met = members.join(shared, "bucket").groupBy("rep").agg(F.sum("n").alias("met"))
+    # Buckets of different bands often hold the same classes; one of them is enough.
+    different = shared.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket")
+    members = stored(members.join(different, "bucket").join(met, "rep"), "buckets")
     texts = stored(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "bucket-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
