@@ -9,7 +9,7 @@ import pytest
 
 from trialcart.llm.lines import common_lines, keep_lines
 from trialcart.llm.mixing import apportion, mix, targets
-from trialcart.llm.neardup import near_duplicates
+from trialcart.llm.neardup import near_duplicates, texts_of
 from trialcart.llm.packing import pack, plan
 from trialcart.llm.relevance import cross_entropy_difference
 from trialcart.llm.repeats import drop_repeated_passages
@@ -101,6 +101,14 @@ def test_near_duplicates(docs, none, texts):
     assert near_duplicates(none).count() == 0
 
 
+def test_texts_of_finds_exactly_the_wanted_rows(spark):
+    docs = spark.range(-500, 3000).selectExpr("id as doc_id", "string(id) as text", "1 as slot", "2 as marks")
+    wanted = docs.where("doc_id % 7 = 0 and doc_id < 2500").select("doc_id")
+    found = texts_of(docs, wanted.union(spark.range(9000, 9010)))
+    assert found.columns == docs.columns
+    assert sorted(r["doc_id"] for r in found.collect()) == [i for i in range(-500, 2500) if i % 7 == 0]
+
+
 def test_token_counts(docs, none, texts):
     from sentencepiece import SentencePieceProcessor
 

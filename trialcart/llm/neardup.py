@@ -26,6 +26,7 @@ from trialcart.llm.words import mix, slices, word_hashes, word_runs
 BANDS, ROWS = 24, 5
 HUB_ROUNDS = 1
 BLOCK_ROWS = 256
+FILTER_SLOTS = 1 << 20  # of 64 bits each: 16 MB are broadcast at most
 SKETCHED = "doc_id long, n_shingles long, set_sum long, set_mix long, bands array<long>"
 
 
@@ -132,6 +133,21 @@ def similar_groups(k: int, percent: int):
     return compare
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `docs` whose doc_id is in `ids`.
+
+    Most texts aren't wanted, so a filter of bounded size, one bit for each
+    hash of an id, drops them before any text is shuffled.  It never drops a
+    wanted one.  With hundreds of millions of ids it fills up and lets most
+    texts pass; the join then decides alone.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
+    marks = ids.groupBy(slot.alias("slot of id")).agg(F.bit_or(bit).alias("marks of ids"))
+    likely = docs.join(F.broadcast(marks), (slot == F.col("slot of id")) & (F.col("marks of ids").bitwiseAND(bit) != 0))
+    return likely.select(*docs.columns).join(ids, "doc_id", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id linked, directly or through others) and kept.
 
@@ -152,7 +168,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     # Buckets of different bands often hold the same classes; one of them is enough.
     different = shared.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket")
     members = stored(members.join(different, "bucket").join(met, "rep"), "buckets")
-    texts = stored(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "bucket-texts")
+    texts = stored(texts_of(docs, members.select(F.col("rep").alias("doc_id")).distinct()), "bucket-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Compare full sets; pairs may repeat."""
