@@ -134,7 +134,7 @@ def similar_groups(k: int, percent: int):
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of `docs` whose doc_id is in `ids`.
+    """Rows of `docs` whose doc_id is in `ids`, which holds each once.
 
     Most texts aren't wanted, so a filter of bounded size, one bit for each
     hash of an id, drops them before any text is shuffled.  It never drops a
@@ -144,8 +144,9 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
     marks = ids.groupBy(slot.alias("slot of id")).agg(F.bit_or(bit).alias("marks of ids"))
+    # Both are inner joins, as Spark would move a semi-join of the ids ahead of the filter.
     likely = docs.join(F.broadcast(marks), (slot == F.col("slot of id")) & (F.col("marks of ids").bitwiseAND(bit) != 0))
-    return likely.select(*docs.columns).join(ids, "doc_id", "left_semi")
+    return likely.select(*docs.columns).join(ids, "doc_id").select(*docs.columns)
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
