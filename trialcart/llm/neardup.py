@@ -89,16 +89,26 @@ def sketch_rows(k: int):
     return sketch
 
 
-def similar(k: int, percent: int):
-    """Pairs whose full shingle sets are similar enough."""
+def like_hub(k: int, percent: int):
+    """Documents whose full shingle set is similar enough to that of their hub.
+
+    Rows come in runs of one hub, each run led by the hub's own text.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "text_a"), "text_b"):
-            (x, at_x), (y, at_y) = (shingle_sets(batch[c], k) for c in ("text_a", "text_b"))
-            both = np.array([len(np.intersect1d(x[a:b], y[c:d], assume_unique=True)) for (a, b), (c, d) in zip(
-                *(np.searchsorted(at, [[i, i + 1] for i in range(batch.num_rows)]) for at in (at_x, at_y)))])
-            union = np.bincount(at_x, minlength=batch.num_rows) + np.bincount(at_y, minlength=batch.num_rows) - both
-            yield batch.select(["a", "b"]).filter(pa.array(100 * both >= percent * union))
+        own = np.zeros(0, np.uint64)
+        for batch in slices(batches):
+            hashes, text = shingle_sets(batch["text"], k)
+            at = np.searchsorted(text, np.arange(batch.num_rows + 1))
+            linked = np.zeros(batch.num_rows, bool)
+            for i, leads in enumerate(batch["leads"].to_pylist()):
+                one = hashes[at[i]: at[i + 1]]
+                if leads:
+                    own = one.copy()
+                else:
+                    both = len(np.intersect1d(own, one, assume_unique=True))
+                    linked[i] = 100 * both >= percent * (len(own) + len(one) - both)
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return compare
 
@@ -111,8 +121,12 @@ def similar_groups(k: int, percent: int):
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        hashes, text = shingle_sets(table["text"].combine_chunks(), k)
-        n = table.num_rows
+        n, found = 0, []
+        for batch in slices(table.to_batches()):
+            hashes, text = shingle_sets(batch["text"], k)
+            found.append((hashes, text + n))
+            n += batch.num_rows
+        hashes, text = (np.concatenate(x) for x in zip(*found))
         size = np.bincount(text, minlength=n)
         _, code, count = np.unique(hashes, return_inverse=True, return_counts=True)
         shared = count[code] > 1
@@ -172,11 +186,13 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     texts = stored(texts_of(docs, members.select(F.col("rep").alias("doc_id")).distinct()), "bucket-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """Compare full sets; pairs may repeat."""
-        sides = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        for side in ("a", "b"):
-            sides = sides.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return sides.select("a", "b", "text_a", "text_b").mapInArrow(similar(k, percent), "a long, b long")
+        """Compare full sets of a with those of their hubs b, a hub's text standing once in each block of its documents."""
+        pairs = stored(pairs.distinct(), "hub-pairs")
+        blocks = pairs.groupBy("b").agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias("blocks"))
+        dealt = pairs.join(blocks, "b").select("a", "b", F.pmod(F.xxhash64("a"), "blocks").alias("block"), F.lit(False).alias("leads"))
+        hubs = dealt.select(F.col("b").alias("a"), "b", "block", F.lit(True).alias("leads")).distinct()
+        rows = dealt.union(hubs).join(texts.withColumnRenamed("doc_id", "a"), "a").select("a", "b", "block", "leads", "text")
+        return rows.repartition("b", "block").sortWithinPartitions("b", "block", F.desc("leads")).mapInArrow(like_hub(k, percent), "a long, b long")
 
     group = members.select("rep").distinct().withColumn("component", F.col("rep"))
     links = None
