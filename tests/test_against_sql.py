@@ -5,7 +5,7 @@ import pytest
 
 from conftest import duck, rows_of, sql_rows
 from trialcart import jobs, modelling
-from trialcart.plans import category, exploration, profile, reviews, screening
+from trialcart.plans import buyers, category, exploration, profile, reviews, screening
 from trialcart.sources import loading
 from trialcart.sources.tables import retail_tables
 
@@ -62,6 +62,12 @@ PAIRS = {
     "stratified_folds": (jobs.stratified_folds, modelling.STRATIFIED_FOLDS_SQL),
     "class_weights": (jobs.class_weights, modelling.CLASS_WEIGHTS_SQL),
     "majority_baseline_scores": (jobs.majority_baseline_scores, modelling.MAJORITY_BASELINE_SCORES_SQL),
+    "campaign_recruitment": (jobs.campaign_recruitment, buyers.CAMPAIGN_RECRUITMENT_SQL),
+    "brand_penetration": (jobs.brand_penetration, buyers.BRAND_PENETRATION_SQL),
+    "brand_switching": (jobs.brand_switching, buyers.BRAND_SWITCHING_SQL),
+    "trial_repeat_curve": (jobs.trial_repeat_curve, buyers.TRIAL_REPEAT_CURVE_SQL),
+    "redeemed_first_lines": (jobs.redeemed_first_lines, buyers.REDEEMED_FIRST_LINES_SQL),
+    "audit_sources": (jobs.audit_sources, buyers.AUDIT_SOURCES_SQL),
 }
 
 

@@ -22,7 +22,7 @@ from trialcart.operators.lines import category_lines as lines_of
 from trialcart.operators.lines import valid_price_lines
 from trialcart.operators.demographics import demographic_levels, household_ordinals
 from trialcart.operators.promotions import category_promotions
-from trialcart.plans import category, exploration, profile, reviews, screening, tables
+from trialcart.plans import buyers, category, exploration, profile, reviews, screening, tables
 from trialcart.session import output_dir, run_dir, table_path
 from trialcart.sources import loading
 from trialcart.sources.tables import retail_tables, write_table
@@ -356,3 +356,27 @@ def campaign_trial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_trial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return category.household_trial_counts(retail_tables(spark, data_dir))
+
+
+def campaign_recruitment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.campaign_recruitment(retail_tables(spark, data_dir))
+
+
+def brand_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.brand_penetration(retail_tables(spark, data_dir))
+
+
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.brand_switching(retail_tables(spark, data_dir))
+
+
+def trial_repeat_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.trial_repeat_curve(retail_tables(spark, data_dir))
+
+
+def redeemed_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.redeemed_first_lines(retail_tables(spark, data_dir))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.audit_sources(retail_tables(spark, data_dir))
