@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trialcart.llm.groups import stored
 from trialcart.llm.lines import common_lines, keep_lines
 from trialcart.llm.mixing import mixed_documents
-from trialcart.llm.neardup import near_duplicates
+from trialcart.llm.neardup import near_duplicates, texts_without
 from trialcart.llm.packing import pack
 from trialcart.llm.toxicity import score_toxicity
 
@@ -23,7 +23,7 @@ from trialcart.llm.toxicity import score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't predicted to be toxic."""
     scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return texts_without(docs, scored.where("predicted = 1").select("doc_id"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return texts_without(docs, near_duplicates(docs).where("not kept").select("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

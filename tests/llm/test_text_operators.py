@@ -9,7 +9,7 @@ import pytest
 
 from trialcart.llm.lines import common_lines, keep_lines
 from trialcart.llm.mixing import apportion, mix, targets
-from trialcart.llm.neardup import near_duplicates, texts_of
+from trialcart.llm.neardup import near_duplicates, texts_of, texts_without
 from trialcart.llm.packing import pack, plan
 from trialcart.llm.relevance import cross_entropy_difference
 from trialcart.llm.repeats import drop_repeated_passages
@@ -107,6 +107,10 @@ def test_texts_of_finds_exactly_the_wanted_rows(spark):
     found = texts_of(docs, wanted.union(spark.range(9000, 9010)))
     assert found.columns == docs.columns
     assert sorted(r["doc_id"] for r in found.collect()) == [i for i in range(-500, 2500) if i % 7 == 0]
+    left = texts_without(docs.union(docs.limit(1).selectExpr("null", "text", "slot", "marks")), wanted)
+    assert left.columns == docs.columns
+    assert sorted(r["doc_id"] for r in left.where("doc_id is not null").collect()) == [i for i in range(-500, 3000) if i % 7 or i >= 2500]
+    assert left.where("doc_id is null").count() == 1
 
 
 def test_token_counts(docs, none, texts):

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialcart.llm.groups import components, stored
@@ -147,20 +147,32 @@ def similar_groups(k: int, percent: int):
     return compare
 
 
+def marked(ids: DataFrame) -> tuple[DataFrame, Column]:
+    """A filter of bounded size, one bit for each hash of an id, and the condition that a doc_id may be in it."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
+    marks = ids.groupBy(slot.alias("slot of id")).agg(F.bit_or(bit).alias("marks of ids"))
+    return F.broadcast(marks), (slot == F.col("slot of id")) & (F.col("marks of ids").bitwiseAND(bit) != 0)
+
+
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of `docs` whose doc_id is in `ids`, which holds each once.
 
-    Most texts aren't wanted, so a filter of bounded size, one bit for each
-    hash of an id, drops them before any text is shuffled.  It never drops a
-    wanted one.  With hundreds of millions of ids it fills up and lets most
-    texts pass; the join then decides alone.
+    Most texts aren't wanted, so the filter drops them before any text is
+    shuffled.  It never drops a wanted one.  With hundreds of millions of ids
+    it fills up and lets most texts pass; the join then decides alone.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
-    marks = ids.groupBy(slot.alias("slot of id")).agg(F.bit_or(bit).alias("marks of ids"))
+    marks, likely = marked(ids)
     # Both are inner joins, as Spark would move a semi-join of the ids ahead of the filter.
-    likely = docs.join(F.broadcast(marks), (slot == F.col("slot of id")) & (F.col("marks of ids").bitwiseAND(bit) != 0))
-    return likely.select(*docs.columns).join(ids, "doc_id").select(*docs.columns)
+    return docs.join(marks, likely).select(*docs.columns).join(ids, "doc_id").select(*docs.columns)
+
+
+def texts_without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `docs` whose doc_id isn't in `ids`; only those that the filter can't clear are shuffled."""
+    ids = stored(ids.distinct(), "left-out")
+    marks, likely = marked(ids)
+    unsure = docs.join(marks, likely).select(*docs.columns).join(ids.withColumn("is left out", F.lit(True)), "doc_id", "left")
+    return docs.join(marks, likely, "left_anti").union(unsure.where(F.col("is left out").isNull()).select(*docs.columns))
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
