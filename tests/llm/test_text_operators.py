@@ -11,7 +11,7 @@ from trialcart.llm.lines import common_lines, keep_lines
 from trialcart.llm.mixing import apportion, mix, targets
 from trialcart.llm.neardup import near_duplicates, texts_of, texts_without
 from trialcart.llm.packing import pack, plan
-from trialcart.llm.relevance import cross_entropy_difference
+from trialcart.llm.relevance import PACKED, cross_entropy_difference, frequent, pack_pairs
 from trialcart.llm.repeats import drop_repeated_passages
 from trialcart.llm.tokens import TokenIds, count_tokens
 from trialcart.llm.toxicity import score_toxicity, segments
@@ -200,3 +200,19 @@ def test_relevance_prefers_held_out_text_like_the_target(spark, docs, none):
         spark.createDataFrame(rows, "doc_id long, text string"), spark.range(0, 40, 2).withColumnRenamed("id", "doc_id")).collect()}
     assert min(score[i] for i in range(0, 80, 2)) > max(score[i] for i in range(1, 80, 2)) and score[80] is None
     assert cross_entropy_difference(none, docs).count() == 0
+
+
+def test_relevance_spreads_frequent_words_over_tasks(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"the {rng.choice(['same', f'w{rng.randrange(300)}'])}" for _ in range(60)), i % 4 == 0) for i in range(100)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    contexts, known = frequent(marked, 500, sum(len(text) for _, text, _ in rows))
+    assert sorted(contexts.background)[-1] == 6000 and len(known.keys) == 2
+    held = defaultdict(int)
+    for r in marked.mapInArrow(pack_pairs(8, contexts, known), PACKED).collect():
+        held[r.part] += len(r.pairs) // 8
+    assert len(held) == 8 and max(held.values()) < 0.25 * sum(held.values())
+    chosen = marked.where("target").select("doc_id")
+    spread, whole = ({r.doc_id: (r.n_words, r.score) for r in cross_entropy_difference(marked, chosen, least).collect()} for least in (500, 10**9))
+    assert spread.keys() == whole.keys() == set(range(100))
+    assert all(spread[i] == pytest.approx(whole[i], abs=1e-12) for i in whole)

@@ -9,48 +9,130 @@ log(1/2) at least.
 
 Word pairs are spread over tasks by their first word, in packed arrays, so one
 task has all counts of a context and adds up what its pairs give each document.
+Frequent first words and frequent pairs are counted beforehand.  With these
+totals known, pairs of a frequent first word can be spread by the whole pair, and
+frequent pairs by document, so no task's share grows with a word's frequency.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialcart.llm.repeats import parts_for, squeeze, unsqueeze
-from trialcart.llm.words import slices, word_hashes
+from trialcart.llm.groups import stored
+from trialcart.llm.neardup import marked as marked_ids
+from trialcart.llm.repeats import squeeze, unsqueeze
+from trialcart.llm.words import mix, slices, word_hashes
 
 BLOCK_BYTES = 20 << 20
+FREQUENT = 500_000  # occurrences from which a word or pair is too much for one task
+SLICE_BYTES = 2 << 20
 BLEND = 0.5  # the background's share in the target model
 PACKED = "part int, pairs binary, docs binary, counts binary"
 
 
-def pack_pairs(parts: int):
-    """Each document's word pairs and their counts; targets have negative counts.
+class Totals(NamedTuple):
+    """Counts in all documents and in the chosen ones, by ascending key."""
+
+    keys: np.ndarray
+    background: np.ndarray
+    target: np.ndarray
+
+    def place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are listed, and the places of those."""
+        at = np.searchsorted(self.keys, keys)
+        listed = at < len(self.keys)
+        listed[listed] = self.keys[at[listed]] == keys[listed]
+        return listed, at[listed]
+
+
+def word_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the one before it, and the index of its text.
 
     A pair's upper half is the hash of its first word (0 at a text's start).
     """
+    words, at = word_hashes(batch["text"])
+    before = np.roll(words, 1) >> np.uint64(32)
+    before[at[:-1][np.diff(at) > 0]] = 0
+    return before << np.uint64(32) | words >> np.uint64(32), np.repeat(np.arange(batch.num_rows), np.diff(at))
+
+
+def often(docs: DataFrame, least: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and pairs among which are all with `least` occurrences in `size` bytes of text, ascending.
+
+    A slice reports what has half of its share of `least` there.  Whatever
+    others leave out makes less than half of `least`, so the rest is reported.
+    """
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=SLICE_BYTES):
+            pairs, _ = word_pairs(batch)
+            share = least / 2 * (pc.sum(pc.binary_length(batch["text"])).as_py() or 0) / size
+            for whole, keys in ((False, pairs >> np.uint64(32)), (True, pairs)):
+                keys, counts = np.unique(keys, return_counts=True)
+                keys, counts = keys[counts >= share], counts[counts >= share]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), whole)), pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))],
+                                                 names=["whole", "key", "n"])
+
+    found = docs.mapInArrow(report, "whole boolean, key long, n long").groupBy("whole", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least / 2).toArrow()
+    whole, keys = found["whole"].to_numpy(), found["key"].to_numpy().view(np.uint64)
+    return np.sort(keys[~whole.astype(bool)]), np.sort(keys[whole.astype(bool)])
+
+
+def frequent(marked: DataFrame, least: int, size: int) -> tuple[Totals, Totals]:
+    """Totals of the first words and of the pairs that stand too often for one task."""
+    none = np.zeros(0, np.int64)
+    listed = [Totals(keys, none, none) for keys in often(marked.select("text"), least, size)] if size else [Totals(none.view(np.uint64), none, none)] * 2
+    n = [len(x.keys) for x in listed]
+    if not n[0]:
+        return listed[0], listed[1]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, sum(n)), np.int64)
+        for batch in slices(batches, most=SLICE_BYTES):
+            pairs, doc = word_pairs(batch)
+            chosen = batch["target"].to_numpy(zero_copy_only=False).astype(bool)[doc]
+            for totals, keys, start in ((listed[0], pairs >> np.uint64(32), 0), (listed[1], pairs, n[0])):
+                found, at = totals.place(keys)
+                sums[0] += np.bincount(at + start, minlength=sum(n))
+                sums[1] += np.bincount(at[chosen[found]] + start, minlength=sum(n))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sum(n))), *map(pa.array, sums)], names=["place", "background", "target"])
+
+    found = marked.mapInArrow(count, "place long, background long, target long").groupBy("place").agg(
+        F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow().sort_by("place")
+    background, target = found["background"].to_numpy(), found["target"].to_numpy()
+    return Totals(listed[0].keys, background[:n[0]], target[:n[0]]), Totals(listed[1].keys, background[n[0]:], target[n[0]:])
+
+
+def pack_pairs(parts: int, contexts: Totals, known: Totals):
+    """Each document's word pairs and their counts; targets have negative counts."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=2 << 20):
-            words, at = word_hashes(batch["text"])
-            if not len(words):
+        for batch in slices(batches, most=SLICE_BYTES):
+            pairs, doc = word_pairs(batch)
+            if not len(pairs):
                 continue
-            before = np.concatenate([[np.uint64(0)], words[:-1]]) >> np.uint64(32)
-            before[at[:-1][np.diff(at) > 0]] = 0
-            pairs = before << np.uint64(32) | words >> np.uint64(32)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(at))
-            part = before % np.uint64(parts)
-            order = np.lexsort((pairs, doc, part))
-            pairs, doc, part = pairs[order], doc[order], part[order]
+            order = np.lexsort((pairs, doc))
+            pairs, doc = pairs[order], doc[order]
             new = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (doc[1:] != doc[:-1])]))
             counts = np.diff(np.append(new, len(pairs)))
-            pairs, doc, part = pairs[new], doc[new], part[new].astype(np.int64)
-            counts = np.where(batch["target"].to_numpy(zero_copy_only=False)[doc], -counts, counts)
+            pairs, doc = pairs[new], doc[new]
             ids = batch["doc_id"].to_numpy()[doc]
+            spread = pairs >> np.uint64(32)
+            listed, _ = contexts.place(spread)
+            spread[listed] = mix(pairs[listed])
+            listed, _ = known.place(pairs)
+            spread[listed] = mix(ids[listed].astype(np.uint64))
+            part = (spread % np.uint64(parts)).astype(np.int64)
+            counts = np.where(batch["target"].to_numpy(zero_copy_only=False)[doc], -counts, counts)
+            order = np.argsort(part, kind="stable")
+            part, pairs, ids, counts = part[order], pairs[order], ids[order], counts[order]
             cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part)).tolist()
             rows = [(part[a], pairs[a:b].tobytes(), squeeze(ids[a:b]), squeeze(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
@@ -59,41 +141,56 @@ def pack_pairs(parts: int):
     return pack
 
 
-def totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each entry, the sum of counts of its key."""
-    _, code = np.unique(keys, return_inverse=True)
-    return np.bincount(code, counts)[code]
-
-
-def add_up(table: pa.Table) -> pa.Table:
-    pairs = np.frombuffer(b"".join(x.as_py() for x in table["pairs"]), np.uint64)
-    docs, counts = (np.concatenate([unsqueeze(x.as_py()) for x in table[c]]) for c in ("docs", "counts"))
-    chosen = np.where(counts < 0, -counts, 0)
-    counts = np.abs(counts)
-    context = pairs >> np.uint64(32)
-
-    def chance(own: np.ndarray) -> np.ndarray:
-        return (totals(pairs, own) - own) / np.maximum(totals(context, own) - own, 1)
-
-    target, background = chance(chosen), chance(counts)
-    # What no other document has is as unlikely for one model's own part as for the other's.
-    gain = counts * np.log((1 - BLEND) * target / np.where(background > 0, background, 1) + BLEND)
-    ids, code = np.unique(docs, return_inverse=True)
-    return pa.table({"doc_id": ids, "gain": np.bincount(code, gain), "words": np.bincount(code, counts).astype(np.int64)})
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+def add_up(contexts: Totals, known: Totals):
+    """What the pairs of a part give each document; totals that aren't listed are those of the part."""
+
+    def add(table: pa.Table) -> pa.Table:
+        pairs = np.frombuffer(b"".join(x.as_py() for x in table["pairs"]), np.uint64)
+        docs, counts = (np.concatenate([unsqueeze(x.as_py()) for x in table[c]]) for c in ("docs", "counts"))
+        chosen = np.where(counts < 0, -counts, 0)
+        counts = np.abs(counts)
+        sums = []
+        for keys, listed_totals in ((pairs, known), (pairs >> np.uint64(32), contexts)):
+            _, code = np.unique(keys, return_inverse=True)
+            listed, at = listed_totals.place(keys)
+            for own, total in ((chosen, listed_totals.target), (counts, listed_totals.background)):
+                found = np.bincount(code, own)[code]
+                found[listed] = total[at]
+                sums.append(found - own)
+        target, background = sums[0] / np.maximum(sums[2], 1), sums[1] / np.maximum(sums[3], 1)
+        # What no other document has is as unlikely for one model's own part as for the other's.
+        gain = counts * np.log((1 - BLEND) * target / np.where(background > 0, background, 1) + BLEND)
+        ids, code = np.unique(docs, return_inverse=True)
+        return pa.table({"doc_id": ids, "gain": np.bincount(code, gain), "words": np.bincount(code, counts).astype(np.int64)})
+
+    return add
+
+
+def with_target(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`docs` and whether each is chosen; texts that a filter of bounded size clears aren't shuffled for it."""
+    chosen = stored(chosen, "chosen")
+    marks, likely = marked_ids(chosen)
+    unsure = docs.join(marks, likely).select(*docs.columns).join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
+    return docs.join(marks, likely, "left_anti").withColumn("target", F.lit(False)).union(
+        unsure.select(*docs.columns, F.coalesce("target", F.lit(False)).alias("target")))
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, least: int = FREQUENT) -> DataFrame:
     """doc_id, n_words and score (mean nats per word by which the target model predicts better).
 
     `target` holds the doc_id of the documents to resemble.  Null texts and
     texts without words have 0 words and a null score; without any target all
-    scores are log(1/2).
+    scores are log(1/2).  Words and pairs with `least` occurrences are spread
+    over several tasks, which doesn't change scores.
     """
-    chosen = target.select(F.col("doc_id").cast("long").alias("target_id")).distinct()
+    chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = parts_for(docs, BLOCK_BYTES)
-    marked = docs.join(chosen, docs["doc_id"] == F.col("target_id"), "left").select("doc_id", "text", F.col("target_id").isNotNull().alias("target"))
-    gains = marked.mapInArrow(pack_pairs(parts), PACKED).groupBy("part").applyInArrow(add_up, "doc_id long, gain double, words long")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    marked = with_target(docs, chosen)
+    contexts, known = frequent(marked, least, size)
+    parts = max(1, round(size / BLOCK_BYTES))
+    packed = marked.mapInArrow(pack_pairs(parts, contexts, known), PACKED)
+    gains = packed.groupBy("part").applyInArrow(add_up(contexts, known), "doc_id long, gain double, words long")
     found = gains.groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.sum("words").alias("words"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("words", F.lit(0)).cast("long").alias("n_words"), (F.col("gain") / F.col("words")).alias("score"))
