@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from trialcart.llm import nearvectors
 from trialcart.llm.groups import components
 from trialcart.llm.nearvectors import near_duplicate_vectors
 from trialcart.llm.neighbours import nearest_neighbours
@@ -59,3 +60,20 @@ def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 140)}
+
+
+def test_small_labels_are_searched_whole_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(nearvectors, "CELL_ROWS", 1)
+    monkeypatch.setattr(nearvectors, "BLOCK_ROWS", 50)
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 8))
+    pairs = np.repeat(rng.normal(size=(300, 8)), 2, axis=0)
+    pairs[1::2] += rng.normal(size=(300, 8)) * 0.18
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(3000 + i, v.tolist(), 1 + i // 2) for i, v in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long").localCheckpoint()
+    large = nearvectors.large_labels(table)
+    assert [r.large for r in large.collect()] == [0]
+    found = {(r.a, r.b) for r in nearvectors.cell_lists(table, 8, large, 0).where("a >= 3000").collect()}
+    assert found == {(i, i ^ 1) for i in range(3000, 3600)}
+    audited = nearvectors.audited_links(table, large, -1.0).select("a").distinct().collect()
+    assert {(r.a - 3000) // 2 for r in audited if r.a >= 3000} == set(range(300)) and min(r.a for r in audited) == 0

@@ -1,9 +1,10 @@
 """Near-duplicate vectors by NN-descent.
 
-Lists of near neighbours start from random cells of the sphere and are refined
-through neighbours of neighbours until few improve.  Where a list is full of
-near duplicates it may hide others, so lists are enlarged until the groups stop
-changing, and a sample is audited against all rows.  Links at the threshold
+Lists of near neighbours start from random cells of the sphere, as many as a
+label's own vectors need, and are refined through neighbours of neighbours and
+fresh cells.  Where a list is full of near duplicates it may hide others, so
+lists are enlarged until the groups stop changing, and a sample of every label
+is audited against all its vectors.  Links at the threshold
 form groups; as every link lies within a group, exact link counts come from
 comparing each group's own vectors in blocks.
 """
@@ -22,7 +23,7 @@ NEIGHBOURS = 8
 TREES = 6
 CELL_ROWS = 256
 BLOCK_ROWS = 1_000
-AUDITED_ROWS = 200
+AUDITED_ROWS = 16  # of a label, for each doubling of its vectors
 EDGES = "a long, b long, score double"
 
 
@@ -50,25 +51,59 @@ def shortlists(edges: DataFrame, k: int) -> DataFrame:
     return unique.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))).where(F.col("rank") <= k).drop("rank")
 
 
-def first_lists(vectors: DataFrame, k: int, rows: int, width: int) -> DataFrame:
-    """Neighbours within random cells: vectors on the same side of some random planes, in blocks of bounded size."""
-    planes = max(0, int(np.ceil(np.log2(max(rows, 1) / CELL_ROWS))))
-    normals = np.random.default_rng(11).normal(size=(TREES, planes, max(width, 1)))
+def large_labels(vectors: DataFrame) -> DataFrame:
+    """label, n and planes of labels that don't fit a block, so there are few of them."""
+    sizes = vectors.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= BLOCK_ROWS)
+    return sizes.select(F.col("label").alias("large"), "n", F.greatest(F.lit(1), F.ceil(F.log2(F.col("n") / CELL_ROWS))).cast("int").alias("planes"))
+
+
+def cell_lists(vectors: DataFrame, k: int, large: DataFrame, seed: int) -> DataFrame:
+    """Neighbours within random cells: vectors on the same side of some random planes, in blocks of bounded size.
+
+    A label that fits a block is one cell.
+    """
+    most = large.agg(F.max("planes")).first()[0] or 0
 
     def cells(batches):
         for batch in batches:
             x = matrix(batch["embedding"])
-            found = np.stack([(x @ tree.T > 0) @ (1 << np.arange(planes)) if planes else np.zeros(len(x), int) for tree in normals], axis=1)
+            normals = np.random.default_rng([11, seed]).normal(size=(TREES, x.shape[1], most))
+            found = np.stack([(x @ tree > 0) @ (1 << np.arange(most)) if most else np.zeros(len(x), int) for tree in normals], axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.tolist(), pa.list_(pa.int64()))],
                                              names=["vec_id", "label", "embedding", "cells"])
 
     filed = vectors.select("vec_id", "label", "embedding").mapInArrow(cells, "vec_id long, label long, embedding array<double>, cells array<long>")
-    spread = filed.select("vec_id", "label", "embedding", F.posexplode("cells").alias("tree", "cell"))
+    sized = filed.join(F.broadcast(large), F.col("label") == F.col("large"), "left")
+    own = F.when(F.col("planes").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+        F.transform("cells", lambda x: F.pmod(x, F.pow(F.lit(2), F.col("planes")).cast("long"))))
+    spread = sized.select("vec_id", "label", "embedding", F.posexplode(own).alias("tree", "cell"))
     sizes = spread.groupBy("label", "tree", "cell").agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias("blocks"))
-    dealt = spread.join(sizes, ["label", "tree", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id", "tree"), "blocks"))
+    dealt = spread.join(sizes, ["label", "tree", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id", "tree", F.lit(seed)), "blocks"))
     return shortlists(dealt.groupBy("label", "tree", "cell", "block").applyInArrow(best_pairs(k), EDGES), k)
 
 
+def audited_links(vectors: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
+    """All links of a sample of vectors: one of each label at least, and more the larger it is."""
+    n = F.coalesce("n", F.lit(BLOCK_ROWS))
+    sized = vectors.join(F.broadcast(large), F.col("label") == F.col("large"), "left").select(
+        "vec_id", "label", "embedding", n.alias("n"), F.floor(n / BLOCK_ROWS).alias("last"))
+    least = vectors.groupBy("label").agg(F.min("vec_id").alias("vec_id")).select("vec_id", F.lit(True).alias("least"))
+    chosen = sized.join(least, "vec_id", "left").where(
+        F.col("least") | (F.pmod(F.xxhash64("vec_id"), "n") < AUDITED_ROWS * F.log2("n")))
+    columns = ["vec_id", "label", "embedding"]
+    met = sized.select(*columns, F.pmod(F.xxhash64("vec_id", F.lit(1)), F.col("last") + 1).alias("block"), F.lit(False).alias("audited")).union(
+        chosen.select(*columns, F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"), F.lit(True).alias("audited")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, x = table["vec_id"].to_numpy(), directions(matrix(table["embedding"]))
+        audited = table["audited"].to_numpy().astype(bool)
+        near = x[audited] @ x[~audited].T
+        a, b = np.nonzero((near >= threshold) & (ids[audited][:, None] != ids[~audited]))
+        return pa.table({"a": ids[audited][a], "b": ids[~audited][b], "score": near[a, b]})
+
+    return met.groupBy("label", "block").applyInArrow(compare, EDGES)
+
+
 def refine(vectors: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """One step: all that meet at a vector, its neighbours and those that list it, are compared with each other."""
     back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "score")
@@ -105,22 +140,13 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.98) -> DataFra
     """
     rows = stored(usable(table).where("label is not null"), "vectors")
     kinds = stored(rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    sizes = kinds.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"))
-    most = sizes.agg(F.max("n").alias("n"), F.max("width").alias("width")).first()
-    k, groups, before = NEIGHBOURS, None, None
-    edges = stored(first_lists(kinds, k, most["n"] or 0, most["width"] or 0), "neighbours")
-    audited = kinds.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED_ROWS).toArrow()
-    ids, own, labels = audited["vec_id"].to_numpy(), directions(matrix(audited["embedding"])), audited["label"].to_numpy()
-
-    def links_of_sample(batches):
-        for batch in batches:
-            near = (directions(matrix(batch["embedding"])) @ own.T if batch.num_rows and len(own) else np.zeros((batch.num_rows, len(own))))
-            a, b = np.nonzero((near >= threshold) & (batch["label"].to_numpy()[:, None] == labels) & (batch["vec_id"].to_numpy()[:, None] != ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[b]), pa.array(batch["vec_id"].to_numpy()[a]), pa.array(near[a, b])], names=["a", "b", "score"])
-
-    true_links = stored(kinds.select("vec_id", "label", "embedding").mapInArrow(links_of_sample, EDGES), "audited-links")
+    large = stored(large_labels(kinds), "large-labels")
+    k, groups, before, step = NEIGHBOURS, None, None, 0
+    edges = stored(cell_lists(kinds, k, large, step), "neighbours")
+    true_links = stored(audited_links(kinds, large, threshold), "audited-links")
     while True:
-        edges = stored(refine(kinds, edges, k), "neighbours")
+        step += 1
+        edges = stored(refine(kinds, shortlists(edges.union(cell_lists(kinds, k, large, step)), k), k), "neighbours")
         near = edges.where(F.col("score") >= threshold - 1e-9)
         groups = stored(components(near.select("a", "b")), "vector-groups")
         state = groups.agg(F.count("*"), F.countDistinct("component")).first()
