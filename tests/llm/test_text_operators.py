@@ -149,6 +149,13 @@ def test_plan_finds_a_perfect_packing():
     assert max(s[3] + s[2] for s in plan({6: 1, 4: 1, 5: 2, 3: 2, 2: 2}, 10)) == 3
 
 
+def test_plan_fills_the_room_with_several_smaller_lengths():
+    # 1100 + 682 leaves room that nothing fits; 1100 + 500 + 448 leaves none.
+    n = 300
+    slots = plan({1100: n, 682: n, 500: n, 448: n}, 2048)
+    assert max(s[3] + s[2] for s in slots) == n + n // 3
+
+
 def test_apportion_equals_giving_seats_one_by_one():
     rng = random.Random(1)
     for _ in range(100):

@@ -13,6 +13,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,65 +24,125 @@ from trialcart.llm.words import slices
 from trialcart.session import run_dir
 
 CAPACITY = 2048
-TRIES = 3000  # fillings that the search looks at before it takes the best so far
+STEPS = 10_000  # fillings that the search places before it takes the best plan so far
 RANKED_ROWS = 10_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def fill(room: int, lengths: list[int], counts: dict[int, int]) -> tuple[int, ...]:
-    """The multiset of remaining lengths that leaves the least of `room` free.
+def fillings(room: int, counts: dict[int, int]) -> Iterator[dict[int, int]]:
+    """All ways to fill `room` to which no remaining piece can be added: least waste first, then largest lengths first."""
+    lengths = sorted(x for x, n in counts.items() if n and x <= room)
+    sums = [1]  # bit s of entry i: the first i lengths can make s
+    for x in lengths:
+        reached, left, step = sums[-1], min(counts[x], room // x), 1
+        while left:
+            reached |= reached << min(step, left) * x
+            left -= min(step, left)
+            step *= 2
+        sums.append(reached & (2 << room) - 1)
+
+    def split(total: int, below: int) -> Iterator[dict[int, int]]:
+        if not total:
+            yield {}
+        for i in range(min(below, bisect_right(lengths, total)) - 1, -1, -1):
+            x = lengths[i]
+            for n in range(min(counts[x], total // x), 0, -1):
+                if sums[i] >> total - n * x & 1:
+                    for rest in split(total - n * x, i):
+                        yield {x: n, **rest}
+
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            for found in split(total, len(lengths)):
+                if all(found.get(x, 0) == counts[x] for x in lengths[:bisect_right(lengths, room - total)]):
+                    yield found
+
+
+def first_fit(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Fillings and how often each is used, always taking the largest piece that fits."""
+    counts, moves = dict(counts), []
+    lengths = sorted(counts, reverse=True)
+    while lengths:
+        room, pattern = capacity, {}
+        for x in lengths:
+            if n := min(counts[x], room // x):
+                pattern[x] = n
+                room -= n * x
+        times = min(counts[x] // n for x, n in pattern.items())
+        for x, n in pattern.items():
+            counts[x] -= n * times
+        moves.append((pattern, times))
+        lengths = [x for x in lengths if counts[x]]
+    return moves
+
 
-    Fillings are tried largest length first, so the first one is the best-fit
-    filling.  A branch ends when even full use of its room can't beat the best
-    one.  The last length is always the largest that fits: smaller ones are
-    dominated.
+def search(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Fillings and how often each is used, for the fewest sequences found.
+
+    Each step completes the largest remaining length, as often as counts allow
+    or once.  A branch ends when even full sequences for the rest can't beat
+    the best plan, which at first is that of first-fit.  The search ends when
+    no plan can be better, or after STEPS.
     """
-    best: tuple[int, ...] = ()
-    least, tries = room, TRIES
-
-    def search(room: int, below: int, taken: tuple[int, ...]) -> None:
-        nonlocal best, least, tries
-        i = bisect_right(lengths, min(room, below)) - 1
-        while i >= 0 and least and tries:
-            size = lengths[i]
-            if counts[size] > taken.count(size):
-                tries -= 1
-                left = room - size
-                if left < least:
-                    best, least = (*taken, size), left
-                if left >= lengths[0]:
-                    search(left, size, (*taken, size))
-                # With smaller lengths only, this many more are needed to fill the room at all.
-                elif left >= least:
-                    return
-            i -= 1
-
-    search(room, room, ())
+    counts, rest = dict(counts), sum(x * n for x, n in counts.items())
+    best, least = first_fit(counts, capacity), -(-rest // capacity)
+    fewest, made = sum(times for _, times in best), 0
+    moves: list[tuple[dict[int, int], int]] = []
+    tried = [0]  # for each depth, how many choices were taken there
+
+    def put(pattern: dict[int, int], times: int) -> None:
+        nonlocal rest, made
+        made += times
+        for x, n in pattern.items():
+            counts[x] -= n * times
+            rest -= x * n * times
+
+    for _ in range(STEPS):
+        if fewest <= least or not tried:
+            break
+        top = max(x for x, n in counts.items() if n)
+        counts[top] -= 1
+        found = next(islice(fillings(capacity - top, counts), tried[-1] // 2, None), None)
+        counts[top] += 1
+        # Fillings come by rising waste, so none after one that wastes too much can do.
+        if found is None or made + 1 + -(-(rest - top - sum(x * n for x, n in found.items())) // capacity) >= fewest:
+            tried.pop()
+            if moves:
+                pattern, times = moves.pop()
+                put(pattern, -times)
+            continue
+        pattern = {top: 1} | found
+        pattern[top] = 1 + found.get(top, 0)
+        times = min(counts[x] // n for x, n in pattern.items())
+        once = tried[-1] % 2
+        tried[-1] += 1 if times > 1 else 2
+        times = 1 if once else times
+        put(pattern, times)
+        if made + -(-rest // capacity) >= fewest:
+            put(pattern, -times)
+            continue
+        moves.append((pattern, times))
+        if rest:
+            tried.append(0)
+        else:
+            best, fewest = list(moves), made
+            moves.pop()
+            put(pattern, -times)
     return best
 
 
 def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Slots for all pieces: length, first rank within the length, number of ranks, first sequence, offset.
-
-    The largest remaining length is completed with the filling that wastes
-    least, as often as the remaining counts allow.
-    """
+    """Slots for all pieces: length, first rank within the length, number of ranks, first sequence, offset."""
     counts = {k: n for k, n in histogram.items() if n}
-    lengths, used, slots, sequence = sorted(counts), dict.fromkeys(counts, 0), [], 0
-    while lengths:
-        top = lengths[-1]
-        counts[top] -= 1
-        pattern = (top, *fill(capacity - top, lengths, counts))
-        counts[top] += 1
-        times = min(counts[x] // pattern.count(x) for x in pattern)
+    used, slots, sequence = dict.fromkeys(counts, 0), [], 0
+    for pattern, times in search(counts, capacity):
         offset = 0
-        for x in pattern:
-            slots.append((x, used[x], times, sequence, offset))
-            used[x] += times
-            counts[x] -= times
-            offset += x
+        for x, n in pattern.items():
+            for _ in range(n):
+                slots.append((x, used[x], times, sequence, offset))
+                used[x] += times
+                offset += x
         sequence += times
-        lengths = [x for x in lengths if counts[x]]
     return slots
 
 
