@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialcart.session import run_dir
@@ -37,3 +37,19 @@ def components(links: DataFrame) -> DataFrame:
             break
         before = now
     return edges.select(F.col("a").alias("member"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """`rows` with `at`, a row's place from 0 among those of its `group`, and `size`, how many these are.
+
+    `group` holds no nulls.  Rows are dealt by range and sorted, so a group
+    that holds most of them spreads over many tasks; the tasks' counts then
+    shift the places within each task.
+    """
+    dealt = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    dealt = stored(dealt.withColumn("_i", F.monotonically_increasing_id()), "numbered").withColumn("_task", F.shiftright("_i", 33))
+    parts = dealt.groupBy(group, "_task").agg(F.min("_i").alias("_first"), F.count("*").alias("_n"))
+    earlier, every = Window.partitionBy(group).orderBy("_task"), Window.partitionBy(group)
+    parts = parts.select(group, "_task", (F.sum("_n").over(earlier) - F.col("_n") - F.col("_first")).alias("_shift"),
+                         F.sum("_n").over(every).alias("size"))
+    return dealt.join(parts, [group, "_task"]).withColumn("at", F.col("_i") + F.col("_shift")).select(*rows.columns, "at", "size")
