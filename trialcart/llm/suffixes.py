@@ -51,6 +51,11 @@ class Hashes:
     def of(self, start: np.ndarray, length) -> np.ndarray:
         return mix((self.sums[start + length] - self.sums[start]) * self.down[start])
 
+    def of_each(self, length: int) -> np.ndarray:
+        """The hash of the stretch from every place."""
+        n = len(self.sums) - length
+        return mix((self.sums[length:] - self.sums[:n]) * self.down[:n])
+
 
 def anchors(data: np.ndarray, at: np.ndarray, hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: the first window's start, how many there are, and the anchor."""
@@ -61,8 +66,8 @@ def anchors(data: np.ndarray, at: np.ndarray, hashes: Hashes, length: int) -> tu
         return windows, windows, windows
     bits = np.uint64(n.bit_length())
     value = np.full(-(-(n + half) // half) * half, np.uint64(2**64 - 1))
-    places = np.arange(n - min(GRAM, half) + 1)
-    value[: len(places)] = hashes.of(places, min(GRAM, half)) >> bits << bits | places.astype(np.uint64)
+    grams = hashes.of_each(min(GRAM, half))
+    value[: len(grams)] = grams >> bits << bits | np.arange(len(grams), dtype=np.uint64)
     rows = value.reshape(-1, half)
     before = np.minimum.accumulate(rows, axis=1).reshape(-1)
     after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].reshape(-1)
