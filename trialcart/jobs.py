@@ -23,7 +23,7 @@ from trialcart.operators.lines import valid_price_lines
 from trialcart.operators.demographics import demographic_levels, household_ordinals
 from trialcart.operators.promotions import category_promotions
 from trialcart.plans import buyers, category, exploration, profile, reviews, screening, tables
-from trialcart.session import output_dir, run_dir, table_path
+from trialcart.session import result_dir, run_dir
 from trialcart.sources import loading
 from trialcart.sources.tables import retail_tables, write_table
 
@@ -133,7 +133,7 @@ def active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category.write_category_facts(retail_tables(spark, data_dir), table_path(spark, "category_facts"))
+    return category.write_category_facts(retail_tables(spark, data_dir), result_dir(spark, data_dir) + "/category_facts")
 
 
 def model_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,23 +218,23 @@ def _stored_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.load_transactions(spark, data_dir, output_dir(spark) + "/loaded")[0]
+    return loading.load_transactions(spark, data_dir, result_dir(spark, data_dir) + "/loaded")[0]
 
 
 def load_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.load_promotions(spark, data_dir, output_dir(spark) + "/loaded")
+    return loading.load_promotions(spark, data_dir, result_dir(spark, data_dir) + "/loaded")
 
 
 def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.load_reference_tables(spark, data_dir, output_dir(spark) + "/loaded")
+    return loading.load_reference_tables(spark, data_dir, result_dir(spark, data_dir) + "/loaded")
 
 
 def build_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.build_category_table(retail_tables(spark, data_dir), output_dir(spark) + "/yogurt")
+    return tables.build_category_table(retail_tables(spark, data_dir), result_dir(spark, data_dir) + "/yogurt")
 
 
 def prepare_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.prepare_model_tables(retail_tables(spark, data_dir), output_dir(spark) + "/yogurt")
+    return tables.prepare_model_tables(retail_tables(spark, data_dir), result_dir(spark, data_dir) + "/yogurt")
 
 
 def trial_context_table(spark: SparkSession, data_dir: str) -> DataFrame:

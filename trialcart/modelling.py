@@ -9,7 +9,6 @@ stratified split, so all scores refer to the same test rows.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from dataclasses import dataclass
@@ -27,7 +26,7 @@ from trialcart.operators.aggregates import one_row_join
 from trialcart.operators.encode import collect_vocabulary
 from trialcart.models.splits import shuffle_splits, stratified_folds, stratified_split
 from trialcart.plans import category, tables
-from trialcart.session import output_dir, path_exists, run_dir
+from trialcart.session import path_exists, result_dir, run_dir
 from trialcart.sources.tables import retail_tables, write_table
 
 log = logging.getLogger(__name__)
@@ -45,8 +44,7 @@ class ModelContext:
     @property
     def root(self) -> str:
         """Folder of the named results (saved models, attributions) of this source folder."""
-        key = hashlib.md5(self.data_dir.rstrip("/").encode()).hexdigest()[:12]
-        return f"{output_dir(self.spark)}/yogurt/{key}"
+        return result_dir(self.spark, self.data_dir) + "/yogurt"
 
     @cached_property
     def work(self) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -72,8 +73,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{output_dir(spark)}/{name}"
+def result_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the named result tables made from the sources in `data_dir`.
+
+    Each source folder has its own, so results of one never replace those of another.
+    """
+    key = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_dir(spark)}/{key}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -7,15 +7,18 @@ it, and returns what was written, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialcart.operators.aggregates import one_row_join
 from trialcart.operators.dedupe import duplicate_rows
 from trialcart.sources.schemas import MONEY_COLUMNS, SCHEMAS
-from trialcart.sources.tables import nan_money_to_null, read_parquet, source_path, write_table
+from trialcart.sources.tables import import_csv, nan_money_to_null, read_parquet, source_path, write_table
 
 TRANSACTION_KEYS = ("household_key", "BASKET_ID", "PRODUCT_ID", "DAY", "WEEK_NO")
+CSV_SOURCES = ("transaction_data", "product", "hh_demographic", "campaign_desc", "campaign_table", "coupon", "coupon_redempt")
 REFERENCE_SOURCES = ("product", "hh_demographic", "campaign_desc", "campaign_table", "coupon", "coupon_redempt")
 
 
@@ -64,6 +67,23 @@ def load_reference_tables(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return out
 
 
+def column_fill(table: DataFrame, name: str) -> DataFrame:
+    """For each column of a table: its type, the table's rows, and its non-null and distinct values."""
+    counts = table.agg(F.count("*").alias("rows"), *(f(c).alias(f"{k}{i}") for i, c in enumerate(table.columns)
+                                                     for k, f in (("filled", F.count), ("distinct", F.count_distinct))))
+    columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("type"), "rows",
+                        F.col(f"filled{i}").alias("non_null"), F.col(f"distinct{i}").alias("distinct_values"))
+               for i, f in enumerate(table.schema.fields)]
+    return counts.select(F.explode(F.array(*columns)).alias("c")).select(F.lit(name).alias("table_name"), "c.*")
+
+
+def import_csv_sources(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the sources that arrive as headed CSV (`<csv_dir>/<name>.csv`) into tables of the same
+    names, setting aside records that don't fit; report type and fill of every column."""
+    return reduce(DataFrame.unionByName, (
+        column_fill(import_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], f"{out_dir}/{name}")[0], name) for name in CSV_SOURCES))
+
+
 LOAD_TRANSACTIONS_SQL = """
 SELECT ROW_ID, household_key, BASKET_ID, DAY, PRODUCT_ID, QUANTITY,
   CASE WHEN isnan(SALES_VALUE) THEN NULL ELSE SALES_VALUE END AS SALES_VALUE, STORE_ID,

@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 from trialcart.sources.schemas import SCHEMAS
 
 
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Stands for an empty field while parsing, which tells it from quoted empty text.
+NO_TEXT = "\u0001null\u0001"
+
+
 def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -27,19 +32,35 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV under a declared schema, inferring types only when none is given."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a folder of headed CSV files from which `import_csv` restores every value.
+
+    Null is an empty field and empty text a quoted one; quotes are doubled, and
+    spaces and line breaks stay.
+    """
+    df.write.mode("overwrite").options(**CSV_FORMAT, nullValue="", emptyValue='""').csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing an earlier run's output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def import_csv(spark: SparkSession, path: str, schema: T.StructType, table_path: str,
+               line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Load headed CSV files into a table under declared types, and set aside records that don't fit.
+
+    Returns the loaded rows and the whole text of each record (`record`) that
+    has too few or too many fields or a value of another type.  Both are
+    parsed in one pass and stored in one table, apart by partition.  A header
+    that names other columns is an error.  NaN loads as null.
+
+    Files whose texts hold line breaks are read whole, each by one task; where
+    there are none, `line_breaks=False` lets tasks share large files.
+    """
+    parsed = spark.read.schema(T.StructType([*schema.fields, T.StructField("record", T.StringType())])).options(
+        **CSV_FORMAT, nullValue=NO_TEXT, emptyValue="", multiLine=line_breaks, enforceSchema=False,
+        mode="PERMISSIVE", columnNameOfCorruptRecord="record").csv(path)
+    numbers = tuple(f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType | T.FloatType))
+    parsed = nan_money_to_null(parsed, numbers).withColumn("fits", F.col("record").isNull())
+    parsed.write.mode("overwrite").partitionBy("fits").parquet(table_path)
+    stored = read_parquet(spark, table_path, parsed.schema)
+    return stored.where("fits").select(*schema.names), stored.where("not fits").select("record")
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
