@@ -311,11 +311,11 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explain.shapley_importance(modelling.stored_shapley(spark, data_dir))
+    return explain.shapley_importance(modelling.shapley_values(spark, data_dir))
 
 
 def shapley_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explain.shapley_direction(modelling.stored_shapley(spark, data_dir), 5)
+    return explain.shapley_direction(modelling.shapley_values(spark, data_dir), 5)
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ stratified split, so all scores refer to the same test rows.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 SEED = 0
 PRESETS = QUICK
+COALITIONS = 256
+MODEL_SOURCES = ("transaction_data", "product", "causal_data", "hh_demographic", "campaign_desc", "campaign_table", "coupon")
 
 
 @dataclass
@@ -167,10 +170,30 @@ def out_of_fold(spark: SparkSession, data_dir: str, method: str = "label") -> Da
     return stacking.out_of_fold(ctx.train, stack_bases(), 5, ctx.seed, method, folds)
 
 
+def stack_mark(ctx: ModelContext) -> str:
+    """Changes whenever a file of the sources or a setting of the stack does."""
+    t = retail_tables(ctx.spark, ctx.data_dir)
+    files = [t[name].select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             .agg(F.count("*"), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()
+             for name in MODEL_SOURCES]
+    settings = [PRESETS[name].describe() for name in (*stacking.BASES, "stack_final")]
+    return hashlib.sha256(repr((files, settings, ctx.seed)).encode()).hexdigest()
+
+
+def stored_with_mark(spark: SparkSession, path: str, mark: str) -> bool:
+    """Whether what is stored at `path` was made from the sources and settings behind `mark`."""
+    return path_exists(spark, path + "_mark/_SUCCESS") and spark.read.text(path + "_mark").first()[0] == mark
+
+
+def write_mark(spark: SparkSession, path: str, mark: str) -> None:
+    spark.createDataFrame([(mark,)], "mark string").coalesce(1).write.mode("overwrite").text(path + "_mark")
+
+
 def fit_stack(ctx: ModelContext) -> stacking.StackedModel:
     model, _ = stacking.fit_stack(ctx.train, stack_bases(), PRESETS["stack_final"], ctx.work + "/stack", 5,
                                   ctx.seed, "label", True)
     model.save(ctx.model_path("stack"))
+    write_mark(ctx.spark, ctx.model_path("stack"), stack_mark(ctx))
     return model
 
 
@@ -213,27 +236,27 @@ def split_importance(spark: SparkSession, data_dir: str, name: str = "boosted_bi
     return explain.split_importance(spark, ctx.model_path(name), ctx.features)
 
 
-def shapley_values(spark: SparkSession, data_dir: str, n: int = 1000, max_coalitions: int = 512) -> DataFrame:
-    """Attributions of the stack's 0/1 prediction for the first n test rows (also the background),
-    written to `<root>/shapley_values` and returned read back."""
-    ctx = ModelContext(spark, data_dir)
-    model = fit_stack(ctx)
-    rows = write_table(ctx.test.orderBy("ROW_ID").limit(n), ctx.work + "/shapley_rows")
-    feats = ctx.features
-
-    def predict_fn(df):
-        return model.transform(df.withColumnRenamed("features", "features")).select("ROW_ID", *[
-            c for c in df.columns if c not in ("ROW_ID", "features")], "prediction")
+def shapley_values(spark: SparkSession, data_dir: str, n: int = 1000, max_coalitions: int = COALITIONS) -> DataFrame:
+    """Attributions of the stack's 0/1 prediction for the first n test rows, which are also the background.
 
-    phi = explain.kernel_shap(predict_fn, rows, rows, feats, max_coalitions, ctx.seed)
-    return write_table(phi, ctx.root + "/shapley_values")
+    They are stored and read back.  While sources and settings stay the same,
+    later calls read the stored ones.
+    """
+    ctx = ModelContext(spark, data_dir)
+    path = ctx.root + "/shapley_values"
+    mark = f"{stack_mark(ctx)} {n} {max_coalitions}"
+    if stored_with_mark(spark, path, mark):
+        return spark.read.parquet(path)
+    stack = ctx.model_path("stack")
+    model = stacking.StackedModel.load(spark, stack) if stored_with_mark(spark, stack, stack_mark(ctx)) else fit_stack(ctx)
+    rows = write_table(ctx.test.orderBy("ROW_ID").limit(n).select("ROW_ID", "features"), ctx.work + "/shapley_rows")
 
+    def predict_fn(df: DataFrame) -> DataFrame:
+        return model.transform(df).select(*df.columns, "prediction")
 
-def stored_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = ModelContext(spark, data_dir).root + "/shapley_values"
-    if path_exists(spark, path + "/_SUCCESS"):
-        return spark.read.parquet(path)
-    return shapley_values(spark, data_dir)
+    found = write_table(explain.kernel_shap(predict_fn, rows, rows, ctx.features, max_coalitions, ctx.seed), path)
+    write_mark(spark, path, mark)
+    return found
 
 
 # ---------------------------------------------------------------- tuning

@@ -10,16 +10,16 @@ holds the efficiency law sum(phi) = f(x) - v0 exactly.  With few features
 every coalition is enumerated and the values are the exact Shapley values;
 otherwise coalitions are sampled from the Shapley kernel with a seed.
 
-The evaluation grid (explained rows x coalitions x background rows) is
-generated by exploding a bounded index per explained row and equi-joining
-the coalition and background tables, whose sizes are parameters, not data
-sizes; MLlib scores the grid in one distributed transform.
+The evaluation grid (explained rows x coalitions x background rows) is merged
+where rows look alike, and MLlib scores it in one distributed transform.  Its
+size depends on parameters, not on the data.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -91,6 +91,8 @@ def shapley_solution(masks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray
     """M (d x m) and c (d) with phi = M y + c delta, y = v(z) - v0, delta = f(x) - v0, solving
     the weighted least squares on the coalitions under sum(phi) = delta."""
     m, d = masks.shape
+    if d < 2:
+        return np.zeros((d, m)), np.ones(d)
     z = masks.astype(float)
     xp = z[:, :-1] - z[:, [-1]]
     w = weights
@@ -103,46 +105,69 @@ def shapley_solution(masks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray
     return big_m, c
 
 
+def varying_features(tables: list[DataFrame]) -> list[int]:
+    """Indexes of the features with more than one value in all tables together."""
+    both = reduce(DataFrame.union, [t.select(vector_to_array("features").alias("f")) for t in tables])
+    ranges = both.select(F.posexplode("f").alias("j", "v")).groupBy("j").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    return sorted(r["j"] for r in ranges.where("lo < hi").collect())
+
+
+def coalition_values(predict_fn, rows: DataFrame, background: DataFrame, masks: np.ndarray) -> DataFrame:
+    """ROW_ID, coalition and `v`: the mean prediction with the row's values inside the coalition, the background's outside.
+
+    Rows that agree inside a coalition are one, and so are background rows that
+    agree outside it, so the model scores each distinct mixture once; its
+    weight says how many background rows it stands for.
+    """
+    coalitions = F.broadcast(rows.sparkSession.createDataFrame(
+        [(i, [bool(v) for v in m]) for i, m in enumerate(masks)], "coalition int, inside array<boolean>"))
+
+    def shown(table: DataFrame, inside: bool) -> DataFrame:
+        each = table.select("ROW_ID", vector_to_array("features").alias("f"), F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("coalition"))
+        return each.join(coalitions, "coalition").withColumn("f", F.zip_with("f", "inside", lambda v, i: F.when(i == F.lit(inside), v)))
+
+    own = shown(rows, True).groupBy("coalition", "f").agg(F.min("ROW_ID").alias("first"), F.collect_list("ROW_ID").alias("members"))
+    rest = shown(background, False).groupBy("coalition", F.col("f").alias("g")).agg(F.count("*").alias("weight"))
+    grid = own.join(rest, "coalition").select(F.col("first").alias("ROW_ID"), "coalition", "weight", array_to_vector(
+        F.zip_with("f", "g", lambda x, b: F.coalesce(x, b))).alias("features"))
+    weighted = F.col("prediction").cast("double") * F.col("weight")
+    values = predict_fn(grid).groupBy(F.col("ROW_ID").alias("first"), "coalition").agg((F.sum(weighted) / F.sum("weight")).alias("v"))
+    return values.join(own.select("first", "coalition", "members"), ["first", "coalition"]).select(F.explode("members").alias("ROW_ID"), "coalition", "v")
+
+
 def kernel_shap(predict_fn, rows: DataFrame, background: DataFrame, features: list[str], max_coalitions: int = 256,
                 seed: int = 0) -> DataFrame:
     """ROW_ID, feature, value, phi for each explained row and feature.
 
     `predict_fn(df)` takes a frame with ROW_ID and a `features` vector and
-    returns it with a numeric `prediction`.  `rows` and `background` carry
-    ROW_ID and `features`.
+    returns it with a numeric `prediction`; other columns stay.  `rows` and
+    `background` carry ROW_ID and `features`.  A feature with one value in all
+    rows can't change a prediction: its phi is 0, and coalitions are drawn of
+    the others alone.
     """
     spark = rows.sparkSession
-    d = len(features)
-    masks, weights = coalition_design(d, max_coalitions, seed)
-    big_m, c = shapley_solution(masks, weights)
-    m = masks.shape[0]
-    x = rows.select("ROW_ID", vector_to_array("features").alias("_x"))
-    bg = background.select("ROW_ID", vector_to_array("features").alias("_b"))
-    bg = bg.withColumn("_bi", (F.row_number().over(Window.orderBy("ROW_ID")) - 1).cast("int")).drop("ROW_ID")
-    nb = bg.count()
-    coal = spark.createDataFrame([(i, [bool(v) for v in masks[i]]) for i in range(m)], "_ci int, _mask array<boolean>")
-    grid = (x.select("ROW_ID", "_x", F.explode(F.sequence(F.lit(0), F.lit(m * nb - 1))).alias("_k"))
-            .withColumn("_ci", (F.col("_k") / nb).cast("int")).withColumn("_bi", (F.col("_k") % nb).cast("int"))
-            .join(F.broadcast(coal), "_ci").join(F.broadcast(bg), "_bi"))
-    masked = grid.select("ROW_ID", "_ci", array_to_vector(F.transform(
-        F.sequence(F.lit(0), F.lit(d - 1)),
-        lambda j: F.when(F.element_at("_mask", j + 1), F.element_at("_x", j + 1)).otherwise(F.element_at("_b", j + 1))
-    )).alias("features"))
-    v = predict_fn(masked).groupBy("ROW_ID", "_ci").agg(F.avg(F.col("prediction").cast("double")).alias("_v"))
-    fx = predict_fn(rows.select("ROW_ID", "features")).select("ROW_ID", F.col("prediction").cast("double").alias("_fx"))
-    v0 = predict_fn(background.select("ROW_ID", "features")).agg(F.avg(F.col("prediction").cast("double")).alias("_v0"))
-    design = spark.createDataFrame([(int(j), int(i), float(big_m[j, i])) for j in range(d) for i in range(m)
-                                    if big_m[j, i] != 0.0], "_j int, _ci int, _w double")
-    consts = spark.createDataFrame([(int(j), features[j], float(c[j])) for j in range(d)], "_j int, feature string, _c double")
-    vv = one_row_join(v, v0)
-    partial = (vv.join(F.broadcast(design), "_ci").groupBy("ROW_ID", "_j")
-               .agg(F.sum(F.col("_w") * (F.col("_v") - F.col("_v0"))).alias("_my")))
-    values = x.select("ROW_ID", F.posexplode("_x").alias("_j", "value"))
-    base = one_row_join(values.join(fx, "ROW_ID").join(F.broadcast(consts), "_j"), v0)
-    out = (base.join(partial, ["ROW_ID", "_j"], "left")
-           .select("ROW_ID", "feature", "value",
-                   (F.coalesce("_my", F.lit(0.0)) + F.col("_c") * (F.col("_fx") - F.col("_v0"))).alias("phi")))
-    return out
+    used = varying_features([rows, background])
+    small, weights = coalition_design(len(used), max_coalitions, seed)
+    effects, share = shapley_solution(small, weights)
+    masks = np.ones((len(small), len(features)), dtype=bool)
+    masks[:, used] = small
+    v0 = predict_fn(background.select("ROW_ID", "features")).agg(F.avg(F.col("prediction").cast("double")).alias("v0"))
+    fx = predict_fn(rows.select("ROW_ID", "features")).select("ROW_ID", F.col("prediction").cast("double").alias("fx"))
+    shares = {j: float(c) for j, c in zip(used, share)}
+    names = spark.createDataFrame([(j, name, shares.get(j, 0.0)) for j, name in enumerate(features)], "j int, feature string, share double")
+    cells = rows.select("ROW_ID", F.posexplode(vector_to_array("features")).alias("j", "value"))
+    base = one_row_join(cells.join(fx, "ROW_ID").join(F.broadcast(names), "j"), v0)
+    if len(small):
+        design = spark.createDataFrame([(i, [float(w) for w in effects[:, i]]) for i in range(len(small))], "coalition int, effects array<double>")
+        values = one_row_join(coalition_values(predict_fn, rows, background, masks), v0).join(F.broadcast(design), "coalition")
+        parts = values.select("ROW_ID", (F.col("v") - F.col("v0")).alias("gain"), F.posexplode("effects").alias("k", "effect"))
+        places = spark.createDataFrame(list(enumerate(used)), "k int, j int")
+        parts = parts.groupBy("ROW_ID", "k").agg(F.sum(F.col("effect") * F.col("gain")).alias("effect")).join(F.broadcast(places), "k")
+        base = base.join(parts, ["ROW_ID", "j"], "left")
+    else:
+        base = base.withColumn("effect", F.lit(0.0))
+    return base.select("ROW_ID", "feature", "value",
+                       (F.coalesce("effect", F.lit(0.0)) + F.col("share") * (F.col("fx") - F.col("v0"))).alias("phi"))
 
 
 def shapley_importance(phi: DataFrame) -> DataFrame:
