@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trialcart import modelling
 from trialcart.functions.prices import price_columns
-from trialcart.models.learners import class_weight_table
+from trialcart.models.learners import FULL, QUICK, class_weight_table
 from trialcart.models.splits import shuffle_splits as draw_shuffle_splits
 from trialcart.models.splits import stratified_folds as deal_folds
 from trialcart.models import explain
@@ -271,19 +271,32 @@ def stratified_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.train_and_predict(spark, data_dir, "tree")
+    return modelling.train_and_predict(spark, data_dir, "tree", FULL["tree"])
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.train_and_predict(spark, data_dir, "forest_balanced")
+    return modelling.train_and_predict(spark, data_dir, "forest_balanced", FULL["forest_balanced"])
 
 
 def train_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.train_and_predict(spark, data_dir, "boosted_deep")
+    return modelling.train_and_predict(spark, data_dir, "boosted_deep", FULL["boosted_deep"])
 
 
 def train_boosted_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.train_and_predict(spark, data_dir, "boosted_binned")
+    return modelling.train_and_predict(spark, data_dir, "boosted_binned", FULL["boosted_binned"])
+
+
+def quick_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_and_predict(spark, data_dir, "quick_forest_balanced", QUICK["forest_balanced"])
+
+
+def quick_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rounds of the deep booster, at its full depth."""
+    return modelling.train_and_predict(spark, data_dir, "quick_boosted_deep", FULL["boosted_deep"].with_params(maxIter=20))
+
+
+def quick_boosted_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.train_and_predict(spark, data_dir, "quick_boosted_binned", QUICK["boosted_binned"])
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

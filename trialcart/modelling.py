@@ -64,7 +64,8 @@ class ModelContext:
 
     @cached_property
     def frame(self) -> DataFrame:
-        return tables.feature_vectors(self.table).cache()
+        """The model rows as vectors, stored so that small tables make few tasks and tree levels take no longer than they must."""
+        return write_table(tables.feature_vectors(self.table), f"{self.work}/frame")
 
     @cached_property
     def split(self) -> DataFrame:
@@ -73,7 +74,7 @@ class ModelContext:
 
     def part(self, name: str) -> DataFrame:
         rows = self.split.filter(F.col("split") == name).select("ROW_ID")
-        return self.frame.join(rows, "ROW_ID", "left_semi").cache()
+        return write_table(self.frame.join(rows, "ROW_ID", "left_semi"), f"{self.work}/{name}")
 
     @cached_property
     def train(self) -> DataFrame:
@@ -149,17 +150,12 @@ def fit_and_save(ctx: ModelContext, name: str, spec: Spec):
     return model
 
 
-def train_and_predict(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def train_and_predict(spark: SparkSession, data_dir: str, name: str, spec: Spec) -> DataFrame:
     ctx = ModelContext(spark, data_dir)
-    model = fit_and_save(ctx, name, PRESETS[name])
+    model = fit_and_save(ctx, name, spec)
     return learners.predict(model, ctx.test)
 
 
-def unsupported_settings(spark: SparkSession, name: str) -> DataFrame:
-    """Settings of a learner that were reported as unsupported."""
-    return spark.createDataFrame([(name, s) for s in learners.unsupported(PRESETS[name])], "learner string, setting string")
-
-
 def stack_bases() -> dict[str, Spec]:
     return {name: PRESETS[name] for name in stacking.BASES}
 
@@ -294,38 +290,41 @@ def validation_curve(spark: SparkSession, data_dir: str, name: str = TREE, param
     return tuning.validation_curve(PRESETS[name], ctx.frame, ctx.shuffles, param, list(values))
 
 
-STACK_GRID = {"method": ["label", "probability"], "passthrough": [True, False], "maxDepth": [2, 3]}
+FINALS = {"boosted": PRESETS["stack_final"], "tree": PRESETS["tree_balanced"].with_params(maxDepth=5)}
+STACK_GRID = {"final": ["boosted", "tree"], "method": ["label", "probability"], "passthrough": [True, False], "maxDepth": [2, 4]}
+
+
+def split_scores(split: DataFrame, bases: dict[str, Spec], candidates: list[dict], seed: int, work: str) -> list[float]:
+    """F1 of each stack candidate on the split's `validate` rows; all fits see its `fit` rows alone.
+
+    The base models are fitted, and their outputs stored, once for all candidates.
+    """
+    fit_rows, val_rows = (write_table(split.where(F.col("role") == role).drop("role"), f"{work}/{role}") for role in ("fit", "validate"))
+    folds = write_table(stacking.out_of_fold(fit_rows, bases, 5, seed, "both"), f"{work}/out_of_fold")
+    models = dict(zip(bases, run_all([lambda s=spec: learners.fit(s, fit_rows) for spec in bases.values()])))
+    outputs = {}
+    for method, column in (("label", "prediction"), ("probability", "prediction_probability")):
+        scored = stacking.StackedModel(models, None, method, False).base_columns(val_rows)
+        outputs[method] = stacking.wide_base_outputs(folds, list(bases), column), write_table(scored, f"{work}/{method}")
+
+    def f1(candidate: dict) -> float:
+        own = dict(candidate)
+        spec, method, passthrough = FINALS[own.pop("final")], own.pop("method"), own.pop("passthrough")
+        train, validate = outputs[method]
+        final = stacking.fit_final(train, fit_rows, list(bases), spec.with_params(**own), passthrough)
+        return binary_scores(learners.predict(final, stacking.stack_features(validate, list(bases), passthrough))).first()["f1"]
+
+    return run_all([lambda c=c: f1(c) for c in candidates])
 
 
 def tune_stack(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
-    """Score stack configurations over the shuffle splits; base out-of-fold outputs (both labels
-    and probabilities) are computed once per split from its fit rows and shared by all candidates."""
+    """Rank stacks by their mean F1 over the shuffle splits, over kinds and settings of the final model."""
     ctx = ModelContext(spark, data_dir)
-    grid = grid or STACK_GRID
-    cands = tuning.grid_candidates(grid)
-    bases = stack_bases()
-    names = list(bases)
-    def split_scores(s: int) -> list[float]:
-        fit_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "fit")
-        val_rows = tuning.split_rows(ctx.frame, ctx.shuffles, s, "validate")
-        work = f"{ctx.work}/tune_stack/split_{s}"
-        both = write_table(stacking.out_of_fold(fit_rows, bases, 5, ctx.seed, "both"), f"{work}/oof")
-        oof = {"label": both, "probability": both.withColumn("prediction", F.col("prediction_probability"))}
-        refit = dict(zip(bases, run_all([lambda sp=spec: learners.fit(sp, fit_rows) for spec in bases.values()])))
-
-        def candidate_f1(c):
-            final = PRESETS["stack_final"].with_params(**{k: v for k, v in c.items() if k not in ("method", "passthrough")})
-            wide = stacking.wide_base_outputs(oof[c["method"]], names)
-            final_model = stacking.fit_final(wide, fit_rows, names, final, c["passthrough"])
-            model = stacking.StackedModel(refit, final_model, c["method"], c["passthrough"])
-            return binary_scores(learners.predict(model, val_rows)).first()["f1"]
-
-        return run_all([lambda c=c: candidate_f1(c) for c in cands])
-
-    numbers = tuning.split_numbers(ctx.shuffles)
-    per_split = run_all([lambda s=s: split_scores(s) for s in numbers], parallelism=2)
-    scores = {tuning.candidate_text(c): [f1s[i] for f1s in per_split] for i, c in enumerate(cands)}
-    return tuning.ranked_candidates(spark, list(scores.items()))
+    candidates = tuning.grid_candidates(grid or STACK_GRID)
+    rows = ctx.frame.join(ctx.shuffles.select("split_no", "ROW_ID", "role"), "ROW_ID")
+    scores = run_all([lambda s=s: split_scores(rows.where(F.col("split_no") == s).drop("split_no"), stack_bases(), candidates, ctx.seed,
+                                               f"{ctx.work}/tune_stack/{s}") for s in tuning.split_numbers(ctx.shuffles)], parallelism=3)
+    return tuning.ranked_candidates(spark, [(tuning.candidate_text(c), list(f1s)) for c, f1s in zip(candidates, zip(*scores))])
 
 
 COMPARED = ("tree", "tree_balanced", "forest_balanced", "forest", "boosted_deep", "boosted_deep_unweighted",

@@ -48,6 +48,9 @@ class Spec:
         return json.dumps({"family": self.family, "params": self.params, "weighting": self.weighting})
 
 
+# Memory for the histograms of tree nodes: the more nodes fit, the fewer passes a forest takes over its rows.
+HISTOGRAM_MB = 1024
+
 FULL = {
     "tree": Spec("tree", {"impurity": "entropy", "maxDepth": 30, "minInstancesPerNode": 2, "minInfoGain": 1e-6,
                           "maxBins": 64}),
@@ -95,7 +98,7 @@ def unsupported(spec: Spec) -> list[str]:
 
 
 def estimator(spec: Spec, features: str = "features", label: str = "label", seed: int = 7):
-    common = {"featuresCol": features, "labelCol": label, "seed": seed}
+    common = {"featuresCol": features, "labelCol": label, "seed": seed, "maxMemoryInMB": HISTOGRAM_MB, "cacheNodeIds": True}
     if spec.weighting != "none":
         common["weightCol"] = "weight"
     if spec.family == "tree":
