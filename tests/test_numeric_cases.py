@@ -12,7 +12,7 @@ from trialcart.models.learners import class_weight_table
 from trialcart.models.metrics import binary_scores
 from trialcart.operators.aggregates import equal_width_bins, trailing_mean
 from trialcart.operators.encode import one_hot
-from trialcart.plans.profile import describe_numeric, profile_columns
+from trialcart.plans.profile import describe_numeric, profile_columns, spearman_pairs
 
 
 def test_describe_interpolates_quartiles(spark):
@@ -129,3 +129,21 @@ def test_direction_keeps_the_values_of_an_indicator_apart(spark):
 def test_paths_are_looked_up_by_spark(spark, tmp_path):
     assert path_exists(spark, str(tmp_path)) and path_exists(spark, f"file://{tmp_path}")
     assert not path_exists(spark, str(tmp_path / "none"))
+
+
+def test_ranks_and_quartiles_with_many_ties_and_nulls(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(3)
+    n = 3000
+    table = pd.DataFrame({"a": rng.integers(0, 3, n).astype(float), "b": rng.normal(size=n), "c": rng.exponential(size=n).round(1), "same": 1.0})
+    table["b"] += table["a"]
+    table.loc[rng.random(n) < 0.2, "c"] = None
+    table.loc[rng.random(n) < 0.1, "a"] = None
+    df = spark.createDataFrame([tuple(None if v != v else float(v) for v in r) for r in table.itertuples(index=False)],
+                               "a double, b double, c double, same double")
+    want = table.corr("spearman")
+    for r in spearman_pairs(df, list(table)).collect():
+        assert r["value"] == (None if "same" in (r["col_a"], r["col_b"]) else pytest.approx(want.loc[r["col_a"], r["col_b"]], abs=1e-9))
+    for r in describe_numeric(df, list(table)).collect():
+        assert [r["q25"], r["q50"], r["q75"]] == pytest.approx(list(table[r["column"]].quantile([0.25, 0.5, 0.75])), abs=1e-12)

@@ -11,9 +11,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialcart.operators.aggregates import bin_index, one_row_join
@@ -22,6 +20,7 @@ from trialcart.plans import sql_parts as q
 from trialcart.sources.schemas import TRANSACTION_COLUMNS
 from trialcart.sources.tables import RetailTables
 
+RANGES = 64
 PRICE_COLUMNS = ["shelf_price", "paid_price", "pct_disc", "pct_retail_disc", "pct_coupon_disc"]
 TEXT_COLUMNS = ["BRAND", "SUB_COMMODITY_DESC", "CURR_SIZE_OF_PRODUCT", "first_purchase"]
 FRAME_COLUMNS = [*TRANSACTION_COLUMNS, *PRICE_COLUMNS, *TEXT_COLUMNS]
@@ -60,6 +59,36 @@ def column_value_counts(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def with_rows_below(counts: DataFrame, group: str) -> DataFrame:
+    """Value counts (group, value, n) with `below`: how many of the group's rows hold a smaller value.
+
+    Approximate quantiles cut each group's values into ranges, which are summed
+    first, so no task holds a whole column.
+    """
+    cuts = counts.groupBy(group).agg(F.percentile_approx("value", F.array(*(F.lit(i / RANGES) for i in range(1, RANGES)))).alias("_cuts"))
+    dealt = counts.join(F.broadcast(cuts), group).withColumn("_range", F.size(F.filter("_cuts", lambda c: c < F.col("value")))).drop("_cuts")
+    earlier = Window.partitionBy(group).orderBy("_range")
+    ranges = dealt.groupBy(group, "_range").agg(F.sum("n").alias("_n")).select(
+        group, "_range", (F.sum("_n").over(earlier) - F.col("_n")).alias("_earlier"))
+    within = Window.partitionBy(group, "_range").orderBy("value")
+    return dealt.join(F.broadcast(ranges), [group, "_range"]).withColumn(
+        "below", F.col("_earlier") + F.sum("n").over(within) - F.col("n")).drop("_range", "_earlier")
+
+
+def quartiles(counts: DataFrame) -> DataFrame:
+    """column, q25, q50 and q75, interpolated between the values at the neighbouring places."""
+    placed = with_rows_below(counts, "column").join(F.broadcast(counts.groupBy("column").agg(F.sum("n").alias("_all"))), "column")
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("below") <= place) & (place < F.col("below") + F.col("n")), F.col("value")))
+
+    names = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    place = {q: (F.col("_all") - 1) * share for q, share in names.items()}
+    found = placed.groupBy("column", "_all").agg(*(at(f(place[q])).alias(f"_{side}_{q}") for q in names for side, f in (("lo", F.floor), ("hi", F.ceil))))
+    return found.select("column", *(F.when(F.col(f"_lo_{q}") == F.col(f"_hi_{q}"), F.col(f"_lo_{q}")).otherwise(
+        F.col(f"_lo_{q}") + (place[q] - F.floor(place[q])) * (F.col(f"_hi_{q}") - F.col(f"_lo_{q}"))).alias(q) for q in names))
+
+
 def column_moments(counts: DataFrame) -> DataFrame:
     """Per column from the value counts: rows, non-NULL count, distinct, zeros, min, max, mean,
     the 2nd-4th central moments (divided by n) and the exact interpolated quartiles."""
@@ -75,14 +104,9 @@ def column_moments(counts: DataFrame) -> DataFrame:
     d = vals.join(F.broadcast(first.select("column", "mean")), "column").withColumn("_d", F.col("value") - F.col("mean"))
     second = d.groupBy("column").agg(
         F.sum(F.col("n") * F.pow("_d", 2)).alias("_s2"), F.sum(F.col("n") * F.pow("_d", 3)).alias("_s3"),
-        F.sum(F.col("n") * F.pow("_d", 4)).alias("_s4"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_q"))
-    return first.join(second, "column", "left").withColumns({
-        "count": F.coalesce("count", F.lit(0)).cast("bigint"),
-        "zeros": F.coalesce("zeros", F.lit(0)).cast("bigint"),
-        "q25": F.col("_q")[0].cast("double"), "q50": F.col("_q")[1].cast("double"),
-        "q75": F.col("_q")[2].cast("double"),
-    })
+        F.sum(F.col("n") * F.pow("_d", 4)).alias("_s4"))
+    return first.join(second, "column", "left").join(quartiles(vals), "column", "left").withColumns({
+        "count": F.coalesce("count", F.lit(0)).cast("bigint"), "zeros": F.coalesce("zeros", F.lit(0)).cast("bigint")})
 
 
 def _in_column_order(df: DataFrame, columns) -> DataFrame:
@@ -210,41 +234,31 @@ def pearson_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return frame.agg(*aggs).select(_long(structs).alias("_r")).select("_r.*")
 
 
-def matrix_pairs(frame: DataFrame, method: str, columns=NUMERIC_COLUMNS) -> DataFrame:
-    """Pearson or Spearman (Pearson over average ranks) correlation of every pair of numeric columns.
+def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
+    """Correlation of the average ranks of every pair of numeric columns, over the rows where both have a value.
 
-    MLlib's `Correlation` computes a whole matrix in one distributed pass (for
-    Spearman after a global sort that gives tied values their average rank);
-    a column with no variance yields NULL.  Only rows where both columns are
-    non-NULL count, so the columns without NULLs form one matrix and each pair
-    involving a column with NULLs gets its own call over its complete rows.
+    Columns without nulls are ranked once for all their pairs; a pair with a
+    column that has nulls is ranked among its own complete rows.  Ranks come
+    from value counts, so equal values, however many, are ranked together.  A
+    pair in which a column doesn't vary, or with fewer than two rows, has null.
     """
-    spark = frame.sparkSession
     nulls = frame.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns]).first()
-    full = [c for c in columns if nulls[c] == 0]
-    groups: list[tuple[list[str], list[tuple[str, str]]]] = []
-    if len(full) >= 2:
-        groups.append((full, [p for p in combinations(columns, 2) if p[0] in full and p[1] in full]))
-    for a, b in combinations(columns, 2):
-        if a not in full or b not in full:
-            groups.append(([a, b], [(a, b)]))
-    results = []
-    for cols, pairs in groups:
-        sub = frame.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-        if sub.limit(2).count() < 2:
-            results += [(a, b, None) for a, b in pairs]
-            continue
-        vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(sub).select("_v")
-        matrix = Correlation.corr(vec, "_v", method).first()[0].toArray()
-        for a, b in pairs:
-            v = float(matrix[cols.index(a), cols.index(b)])
-            results.append((a, b, None if v != v else v))
-    return spark.createDataFrame([(method, a, b, v) for a, b, v in results],
-                                 "method string, col_a string, col_b string, value double")
-
-
-def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
-    return matrix_pairs(frame, "spearman", columns)
+    ranked: dict[tuple[str, str], int] = {}  # a column and the one that must have a value beside it
+
+    def cell(column: str, other: str) -> int:
+        return ranked.setdefault((column, other if nulls[other] else column), len(ranked))
+
+    pairs = [(a, b, cell(a, b), cell(b, a)) for a, b in combinations(columns, 2)]
+    cells = F.array(*(F.struct(F.lit(i).alias("cell"), F.when(F.col(other).isNotNull(), F.col(c).cast("double")).alias("value"))
+                      for (c, other), i in ranked.items()))
+    rows = frame.withColumn("row", F.monotonically_increasing_id())
+    values = rows.select("row", F.explode(cells).alias("c")).select("row", "c.*").where("value is not null")
+    counts = values.groupBy("cell", "value").agg(F.count("*").alias("n"))
+    ranks = with_rows_below(counts, "cell").select("cell", "value", (F.col("below") + (F.col("n") + 1) / 2).alias("rank"))
+    wide = values.join(ranks, ["cell", "value"]).groupBy("row").agg(*(F.max(F.when(F.col("cell") == i, F.col("rank"))).alias(f"r{i}") for i in ranked.values()))
+    sums = wide.agg(*(F.var_samp(f"r{i}").alias(f"v{i}") for i in ranked.values()), *(F.covar_samp(f"r{i}", f"r{j}").alias(f"c{i}_{j}") for *_, i, j in pairs))
+    return sums.select(_long([F.struct(F.lit("spearman").alias("method"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.try_divide(
+        F.col(f"c{i}_{j}"), F.sqrt(F.col(f"v{i}") * F.col(f"v{j}"))).alias("value")) for a, b, i, j in pairs]).alias("_r")).select("_r.*")
 
 
 def cramers_v_pairs(frame: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
