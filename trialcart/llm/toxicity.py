@@ -4,8 +4,8 @@ Stems (the first letters of a word, so that inflected forms count together) get
 the log-odds of standing in a toxic document, with all labelled text as a
 Dirichlet prior.  A linear scan finds every maximal segment of a text.  As
 scores are log-odds, chance segments of score S are expected n * exp(-S) times
-in n clean words; that extreme-value estimate of the best passage, calibrated
-on labelled documents, gives the document's score.
+in n clean words.  How unlikely chance makes the best passage by this
+extreme-value estimate, calibrated on labelled documents, gives the score.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialcart.llm.groups import stored
 from trialcart.llm.words import slices
 from trialcart.session import run_dir
 
 STEM = re.compile(r"(?<![^\W\d_])[^\W\d_]{1,4}")
 PRIOR_SHARE = 0.1  # weight of the prior, as a share of all labelled text
 LEAST_Z = 2.5
-MOST_STEMS = 20_000  # of the classifier, by significance
-CALIBRATION_ROWS = 20_000  # labelled documents that calibrate scores, chosen by hash
+LABELLED_ROWS = 50_000  # labelled documents that the classifier learns from at most, chosen by hash
 THRESHOLD = 0.7
 
 
@@ -51,8 +51,11 @@ def stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_stems(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
-    """Log-odds of the stems that mark toxic text, and that of any other stem (below 0)."""
-    rows = docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    """Log-odds of the stems that mark toxic text, and that of any other stem (below 0).
+
+    `labels` has at most LABELLED_ROWS rows and goes to the texts, which stay where they are.
+    """
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic")
     path = run_dir(docs.sparkSession, "stem-counts")
     rows.mapInArrow(stem_counts, "stem string, clean long, toxic long").groupBy("stem").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).write.parquet(path)
@@ -65,7 +68,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], f
     odds = F.log(share["toxic"]) - F.log(share["clean"])
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     scored = counts.select("stem", odds.alias("odds"), (odds / spread).alias("z"), *(v.alias(f"{k}_share") for k, v in share.items()))
-    found = scored.where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "stem").limit(MOST_STEMS).collect()
+    found = scored.where(F.col("z") >= LEAST_Z).collect()
     rest = [1 - sum(r[f"{k}_share"] for r in found) for k in ("toxic", "clean")]
     return {r["stem"]: r["odds"] for r in found}, min(math.log(max(rest[0], 1e-9) / max(rest[1], 1e-9)), -1e-4)
 
@@ -75,33 +78,36 @@ def segments(words: list[str], odds: dict[str, float], other: float) -> list[tup
 
     Each listed stem opens a candidate from the running sum before it to the
     one after it.  A candidate joins the nearest earlier one that starts lower
-    if that reaches no higher, and then is tried again.
+    if that reaches no higher, and then is tried again.  Each keeps where that
+    earlier one is, so those between are never passed twice.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for i, word in enumerate(words):
         if word in odds:
             low = total + other * (i - at)
             total, at = low + odds[word], i + 1
-            start, high = i, total
-            while True:
-                j = len(found) - 1
-                while j >= 0 and found[j][2] >= low:
-                    j -= 1
-                if j < 0 or found[j][3] >= high:
-                    break
-                start, low = found[j][0], found[j][2]
-                del found[j:]
-            found.append((start, i + 1, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+            start, lower = i, len(found) - 1
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            while lower >= 0 and found[lower][3] < total:
+                start, _, low, _, earlier = found[lower]
+                del found[lower:]
+                lower = earlier
+            found.append((start, i + 1, low, total, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
+
+
+def evidence_of(score: float, words: int) -> float:
+    """Minus the logarithm of the chance that clean text of this length has a passage of this score."""
+    return -math.log(-math.expm1(-words * math.exp(-score))) if score > 0 else 0.0
 
 
 def toxic_passages(docs: DataFrame, odds: dict[str, float], other: float) -> DataFrame:
     """doc_id, its significant passages (first stem, end, score) and the evidence of the best one.
 
-    Evidence is the score less the logarithm of the text's length, so it doesn't
-    grow with length alone.  Null and empty texts have none, and evidence 0 for
-    a text of no words.
+    Evidence doesn't grow with length alone.  Texts without a toxic stem, empty
+    and null ones among them, have no passages and the least evidence, 0.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +117,7 @@ def toxic_passages(docs: DataFrame, odds: dict[str, float], other: float) -> Dat
                 words = stems(text.as_py())
                 chance = math.log(len(words) + 1)
                 found = segments(words, odds, other)
-                evidence.append(max((s for _, _, s in found), default=0.0) - chance)
+                evidence.append(evidence_of(max((s for _, _, s in found), default=0.0), len(words)))
                 passages.append([{"first": a, "end": b, "score": s} for a, b, s in found if s > chance])
             kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(passages, kind), pa.array(evidence, pa.float64())],
@@ -138,17 +144,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     `labels` has doc_id and toxic (0 or 1; null rows are ignored); held-out
     documents' labels are not read.  Only texts are scored; documents without
-    words score as clean.  Without labels of both kinds, all scores are 0.
+    words score no higher than any other.  Without labels of both kinds, all scores are 0.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = labels.where("toxic is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     known = known.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS), "toxicity-labels")
     odds, other = learn_stems(docs.where(~held_out(F.col("doc_id"))), known)
     path = run_dir(spark, "toxic-passages")
     toxic_passages(docs, odds, other).write.parquet(path)
     scanned = spark.read.schema("doc_id long, passages array<struct<first:int,end:int,score:double>>, evidence double").parquet(path)
-    sample = scanned.select("doc_id", "evidence").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS).collect()
+    sample = scanned.select("doc_id", "evidence").join(F.broadcast(known), "doc_id").collect()
     score = F.lit(0.0)
     if odds and len({r["toxic"] for r in sample}) == 2:
         a, b = logistic(np.array([r["evidence"] for r in sample]), np.array([float(r["toxic"] > 0) for r in sample]))
