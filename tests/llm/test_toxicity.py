@@ -1,7 +1,7 @@
 import random
 import time
 
-from trialcart.llm.toxicity import score_toxicity, segments
+from trialcart.llm.toxicity import evidence_of, score_toxicity, segments
 
 
 def best_first(scores, start=0):
@@ -42,3 +42,10 @@ def test_texts_without_toxic_words_score_lowest(spark):
     assert len({found[i]["score"] for i in (300, 301, 302, 303)}) == 1
     assert all(found[i]["score"] >= found[300]["score"] for i in rows)
     assert all(found[i]["predicted"] == int(i < 300 and i % 5 == 0) for i in rows)
+
+
+def test_evidence_grows_with_the_score_and_shrinks_with_the_length():
+    steps = [evidence_of(s, 1000) for s in (0, 0.5, 2, 5, 10, 36, 38, 800, 1e6)]
+    assert steps == sorted(steps) and steps[0] == 0
+    lengths = [evidence_of(20, n) for n in (1, 10, 1000, 10**9, 10**15)]
+    assert lengths == sorted(lengths, reverse=True) and lengths[-1] >= 0

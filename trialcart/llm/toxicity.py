@@ -100,7 +100,10 @@ def segments(words: list[str], odds: dict[str, float], other: float) -> list[tup
 
 def evidence_of(score: float, words: int) -> float:
     """Minus the logarithm of the chance that clean text of this length has a passage of this score."""
-    return -math.log(-math.expm1(-words * math.exp(-score))) if score > 0 else 0.0
+    if score <= 0:
+        return 0.0
+    expected = math.log(words) - score  # logarithm of how many such passages chance would give
+    return -math.log(-math.expm1(-math.exp(expected))) if expected > -30 else -expected
 
 
 def toxic_passages(docs: DataFrame, odds: dict[str, float], other: float) -> DataFrame:
