@@ -12,6 +12,7 @@ from trialcart.models.learners import class_weight_table
 from trialcart.models.metrics import binary_scores
 from trialcart.operators.aggregates import equal_width_bins, trailing_mean
 from trialcart.operators.encode import one_hot
+from trialcart.operators.lines import keep_first, sort_rows
 from trialcart.plans.profile import describe_numeric, profile_columns, spearman_pairs
 
 
@@ -52,6 +53,20 @@ def test_one_hot_null_gives_zeros(spark):
     assert [(r["campaign_8"], r["campaign_13"]) for r in out] == [(1, 0), (0, 0), (0, 1)]
 
 
+def test_each_level_has_an_indicator_of_its_own(spark):
+    levels = ["A", "A ", "A 2", "a", "b+"]
+    df = spark.createDataFrame(list(enumerate(levels)), "id int, c string")
+    out = one_hot(df, "c", "mailer", levels).orderBy("id")
+    assert out.columns == ["id", "c", "mailer_A", "mailer_A_3", "mailer_A_2", "mailer_a_4", "mailer_b_plus"]
+    assert [list(r)[2:] for r in out.collect()] == np.eye(5, dtype=int).tolist()
+
+
+def test_first_row_per_key_and_sorting_put_nulls_last(spark):
+    df = spark.createDataFrame([(1, None, "x"), (1, 5, "y"), (1, 3, "z"), (2, None, "only"), (None, 1, "no key")], "k int, at int, v string")
+    assert {(r["k"], r["v"]) for r in keep_first(df, ["k"], ["at"]).collect()} == {(1, "z"), (2, "only"), (None, "no key")}
+    assert [r["v"] for r in sort_rows(df, ["k", "at"], [False, True]).collect()] == ["only", "z", "y", "x", "no key"]
+
+
 def test_scores_from_counts(spark):
     rows = [(1, 1), (0, 1), (1, 0), (0, 0), (0, 0), (0, 0)]
     r = binary_scores(spark.createDataFrame(rows, "label int, prediction int")).first()

@@ -62,13 +62,3 @@ def stratified_folds(train_rows: DataFrame, k: int = 5, seed=0, label: str = "la
     """ROW_ID, label, fold: ranks dealt round-robin, so fold sizes differ by at most one per label."""
     ranked = hash_ranks(train_rows.select("ROW_ID", label), seed, label=label)
     return ranked.select("ROW_ID", label, ((F.col("_rank") - 1) % k).cast("int").alias("fold"))
-
-
-def split_sql(rows_cte: str, seed=0, train: float = 0.8) -> str:
-    """SQL for the split over a CTE named `m` with ROW_ID and label."""
-    return rows_cte + f""",
-r AS (SELECT ROW_ID, label,
-        row_number() OVER (PARTITION BY label ORDER BY md5('{seed}:' || CAST(ROW_ID AS VARCHAR)), ROW_ID) AS rk,
-        count(*) OVER (PARTITION BY label) AS n FROM m)
-SELECT ROW_ID, label, CASE WHEN rk <= round(CAST(n AS DECIMAL(20,0)) * {train}) THEN 'train' ELSE 'test' END AS split
-FROM r"""

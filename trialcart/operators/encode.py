@@ -28,6 +28,26 @@ def indicator_name(family: str, level: str) -> str:
     return f"{family}_{text}"
 
 
+def indicator_names(family: str, levels: Sequence[str]) -> dict[str, str]:
+    """A column name of its own for each level, in the vocabulary's order.
+
+    Where the names of two levels, such as 'A' and 'A ', would be equal but for
+    case, later ones get a number.  The stored vocabulary gives the same names again.
+    """
+    names: dict[str, str] = {}
+    taken = {indicator_name(family, level).lower() for level in levels}
+    used: set[str] = set()
+    for level in levels:
+        name = base = indicator_name(family, level)
+        number = 1
+        while name.lower() in used or (number > 1 and name.lower() in taken):
+            number += 1
+            name = f"{base}_{number}"
+        used.add(name.lower())
+        names[level] = name
+    return names
+
+
 def long_levels(df: DataFrame, families: Mapping[str, Column | str], key: str | None = None) -> DataFrame:
     """Stack family columns into (key?, family, level) rows with a non-NULL level."""
     parts = []
@@ -61,8 +81,7 @@ def one_hot(df: DataFrame, column: str | Column, family: str, levels: Sequence[s
     """One int 0/1 column per level; NULL and unseen values give all zeros."""
     value = (F.col(column) if isinstance(column, str) else column).cast("string")
     cols = {}
-    for level in levels:
-        name = indicator_name(family, level)
+    for level, name in indicator_names(family, levels).items():
         if name in exclude:
             continue
         cols[name] = F.coalesce((value == F.lit(level)).cast("int"), F.lit(0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trialcart.functions.bands import DEMOGRAPHIC_FAMILIES, ordinal_columns
 from trialcart.functions.prices import price_columns
-from trialcart.operators.encode import collect_vocabulary, indicator_name, one_hot, vocabulary
+from trialcart.operators.encode import collect_vocabulary, indicator_names, one_hot, vocabulary
 from trialcart.operators.labels import first_purchase_lines
 from trialcart.operators.lines import DEFAULT_CATEGORIES, category_lines
 from trialcart.operators.promotions import category_promotions, with_promotion
@@ -55,7 +55,7 @@ def encode(facts: DataFrame, vocab: dict[str, list[str]], exclude=()) -> DataFra
 
 
 def indicator_columns(vocab: dict[str, list[str]], families, exclude=()) -> list[str]:
-    names = [indicator_name(f, lv) for f in families for lv in vocab.get(f, [])]
+    names = [name for f in families for name in indicator_names(f, vocab.get(f, [])).values()]
     return [n for n in names if n not in exclude]
 
 
