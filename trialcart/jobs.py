@@ -8,7 +8,6 @@ parameter explicitly for other categories and cut-offs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialcart import modelling
 from trialcart.functions.prices import price_columns
