@@ -70,10 +70,19 @@ def test_small_labels_are_searched_whole_beside_a_large_one(spark, monkeypatch):
     pairs = np.repeat(rng.normal(size=(300, 8)), 2, axis=0)
     pairs[1::2] += rng.normal(size=(300, 8)) * 0.18
     rows = [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(3000 + i, v.tolist(), 1 + i // 2) for i, v in enumerate(pairs)]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long").localCheckpoint()
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long").checkpoint()
     large = nearvectors.large_labels(table)
     assert [r.large for r in large.collect()] == [0]
     found = {(r.a, r.b) for r in nearvectors.cell_lists(table, 8, large, 0).where("a >= 3000").collect()}
     assert found == {(i, i ^ 1) for i in range(3000, 3600)}
     audited = nearvectors.audited_links(table, large, -1.0).select("a").distinct().collect()
     assert {(r.a - 3000) // 2 for r in audited if r.a >= 3000} == set(range(300)) and min(r.a for r in audited) == 0
+
+
+def test_a_pair_just_below_the_threshold_shares_no_group(spark):
+    def at(cosine):
+        return [cosine, float(np.sqrt(1 - cosine * cosine))]
+
+    rows = [(0, [1.0, 0.0], 0), (1, at(0.98 - 5e-10), 0), (2, [1.0, 0.0], 1), (3, at(0.98 + 5e-10), 1)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (0, 0), 1: (0, 1), 2: (1, 2), 3: (1, 2)}

@@ -25,6 +25,7 @@ CELL_ROWS = 256
 BLOCK_ROWS = 1_000
 AUDITED_ROWS = 16  # of a label, for each doubling of its vectors
 EDGES = "a long, b long, score double"
+ROUNDING = 1e-9  # cosines this close to the threshold are computed again from the vectors themselves
 
 
 def best_pairs(k: int):
@@ -83,7 +84,7 @@ def cell_lists(vectors: DataFrame, k: int, large: DataFrame, seed: int) -> DataF
 
 
 def audited_links(vectors: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
-    """All links of a sample of vectors: one of each label at least, and more the larger it is."""
+    """All clear links of a sample of vectors: one of each label at least, and more the larger it is."""
     n = F.coalesce("n", F.lit(BLOCK_ROWS))
     sized = vectors.join(F.broadcast(large), F.col("label") == F.col("large"), "left").select(
         "vec_id", "label", "embedding", n.alias("n"), F.floor(n / BLOCK_ROWS).alias("last"))
@@ -98,7 +99,7 @@ def audited_links(vectors: DataFrame, large: DataFrame, threshold: float) -> Dat
         ids, x = table["vec_id"].to_numpy(), directions(matrix(table["embedding"]))
         audited = table["audited"].to_numpy().astype(bool)
         near = x[audited] @ x[~audited].T
-        a, b = np.nonzero((near >= threshold) & (ids[audited][:, None] != ids[~audited]))
+        a, b = np.nonzero((near >= threshold + ROUNDING) & (ids[audited][:, None] != ids[~audited]))
         return pa.table({"a": ids[audited][a], "b": ids[~audited][b], "score": near[a, b]})
 
     return met.groupBy("label", "block").applyInArrow(compare, EDGES)
@@ -112,6 +113,20 @@ def refine(vectors: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     return shortlists(edges.union(met.groupBy("a").applyInArrow(best_pairs(k), EDGES)), k)
 
 
+def links_among(edges: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Edges that are links; those near the threshold are decided by the vectors themselves."""
+    near = edges.where(F.col("score") >= threshold - ROUNDING)
+    clear = F.col("score") >= threshold + ROUNDING
+    x, y = (vectors.select(F.col("vec_id").alias(v), F.col("embedding").alias(name)) for v, name in (("a", "x"), ("b", "y")))
+
+    def decide(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(cosines(matrix(batch["x"]), matrix(batch["y"])) >= threshold)).select(["a", "b"])
+
+    close = near.where(~clear).select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y")
+    return near.where(clear).select("a", "b").union(close.mapInArrow(decide, "a long, b long"))
+
+
 def count_links(threshold: float):
     """Copies linked to each vector of the lower block, and to those of the higher one."""
 
@@ -120,7 +135,7 @@ def count_links(threshold: float):
         label, copies = table["label"].to_numpy(), table["copies"].to_numpy()
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         near = directions(x) @ directions(x).T
-        close = np.argwhere(np.abs(near - threshold) < 1e-9)
+        close = np.argwhere(np.abs(near - threshold) <= ROUNDING)
         linked = near >= threshold
         linked[close[:, 0], close[:, 1]] = cosines(x[close[:, 0]], x[close[:, 1]]) >= threshold
         linked &= (label[:, None] == label) & ((own[:, None] != own) | (low == high))
@@ -147,15 +162,15 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.98) -> DataFra
     while True:
         step += 1
         edges = stored(refine(kinds, shortlists(edges.union(cell_lists(kinds, k, large, step)), k), k), "neighbours")
-        near = edges.where(F.col("score") >= threshold - 1e-9)
-        groups = stored(components(near.select("a", "b")), "vector-groups")
+        near = links_among(edges, kinds, threshold)
+        groups = stored(components(near), "vector-groups")
         state = groups.agg(F.count("*"), F.countDistinct("component")).first()
         placed = true_links.join(groups.select(F.col("member").alias("a"), F.col("component").alias("x")), "a", "left").join(
             groups.select(F.col("member").alias("b"), F.col("component").alias("y")), "b", "left")
         missed = placed.where("x is null or y is null or x <> y").count()
         if state == before and not missed:
             break
-        if near.groupBy("a").count().where(F.col("count") >= k).limit(1).count() or state == before:
+        if edges.where(F.col("score") >= threshold - ROUNDING).groupBy("a").count().where(F.col("count") >= k).limit(1).count() or state == before:
             k *= 2
         before = state
     inside = kinds.join(groups.withColumnRenamed("member", "vec_id"), "vec_id")
