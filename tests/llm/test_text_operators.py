@@ -1,12 +1,14 @@
+import math
 import os
 import random
 import string
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from trialcart.llm import relevance
 from trialcart.llm.lines import common_lines, keep_lines
 from trialcart.llm.mixing import apportion, mix, targets
 from trialcart.llm.neardup import near_duplicates, texts_of, texts_without
@@ -223,3 +225,28 @@ def test_relevance_spreads_frequent_words_over_tasks(spark):
     spread, whole = ({r.doc_id: (r.n_words, r.score) for r in cross_entropy_difference(marked, chosen, least).collect()} for least in (500, 10**9))
     assert spread.keys() == whole.keys() == set(range(100))
     assert all(spread[i] == pytest.approx(whole[i], abs=1e-12) for i in whole)
+
+
+def test_relevance_equals_counting_pair_by_pair(spark, monkeypatch):
+    """All documents but the scored one, pair by pair; with one broadcast id at most, marks come by a join."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(1, 40))) for _ in range(60)] + ["unheard of words", "", None]
+    chosen = set(range(0, 60, 3))
+    pairs = [Counter(zip(["", *words], words)) for words in ((text or "").split() for text in texts)]
+
+    def share(others, pair):
+        context = sum(n for i in others for p, n in pairs[i].items() if p[0] == pair[0])
+        return sum(pairs[i][pair] for i in others) / max(context, 1)
+
+    expected = {}
+    for i, own in enumerate(pairs):
+        rest, gain = set(range(len(texts))) - {i}, 0.0
+        for pair, n in own.items():
+            background = share(rest, pair)
+            gain += n * math.log(0.5 * share(chosen - {i}, pair) / background + 0.5) if background else 0
+        expected[i] = gain / own.total() if own else None
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for most in (relevance.BROADCAST_IDS, 1):
+        monkeypatch.setattr(relevance, "BROADCAST_IDS", most)
+        got = {r.doc_id: r.score for r in cross_entropy_difference(table, table.where("doc_id < 60 and doc_id % 3 = 0")).collect()}
+        assert got == pytest.approx(expected, abs=1e-12) and got[60] == 0

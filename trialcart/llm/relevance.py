@@ -5,10 +5,13 @@ every word of the corpus.  The background model counts all documents; the
 target model is an even blend of it with counts of the chosen documents.
 Neither counts the document being scored.  Its score is its mean loss under the
 background less that under the target: above 0 for text like the target, and
-log(1/2) at least.
+log(1/2) at least.  Both models leave the same share to word pairs that no other
+document has, so these tell nothing: they add 0.
 
 Word pairs are spread over tasks by their first word, in packed arrays, so one
 task has all counts of a context and adds up what its pairs give each document.
+These gains go back packed by the slice of texts that the pairs came from, so
+what moves grows with the text and not with texts times tasks.
 Frequent first words and frequent pairs are counted beforehand.  With these
 totals known, pairs of a frequent first word can be spread by the whole pair, and
 frequent pairs by document, so no task's share grows with a word's frequency.
@@ -17,11 +20,13 @@ frequent pairs by document, so no task's share grows with a word's frequency.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +39,9 @@ BLOCK_BYTES = 20 << 20
 FREQUENT = 500_000  # occurrences from which a word or pair is too much for one task
 SLICE_BYTES = 2 << 20
 BLEND = 0.5  # the background's share in the target model
-PACKED = "part int, pairs binary, docs binary, counts binary"
+BROADCAST_IDS = 1_000_000  # chosen documents up to which their ids go to every task, about 50 MB
+PACKED = "part int, slice long, pairs binary, docs binary, counts binary, around binary"
+GAINS = "slice long, docs binary, gains binary, words binary"
 
 
 class Totals(NamedTuple):
@@ -93,7 +100,7 @@ def frequent(marked: DataFrame, least: int, size: int) -> tuple[Totals, Totals]:
     if not n[0]:
         return listed[0], listed[1]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, sum(n)), np.int64)
         for batch in slices(batches, most=SLICE_BYTES):
             pairs, doc = word_pairs(batch)
@@ -104,17 +111,18 @@ def frequent(marked: DataFrame, least: int, size: int) -> tuple[Totals, Totals]:
                 sums[1] += np.bincount(at[chosen[found]] + start, minlength=sum(n))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sum(n))), *map(pa.array, sums)], names=["place", "background", "target"])
 
-    found = marked.mapInArrow(count, "place long, background long, target long").groupBy("place").agg(
+    found = marked.mapInArrow(tally, "place long, background long, target long").groupBy("place").agg(
         F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow().sort_by("place")
     background, target = found["background"].to_numpy(), found["target"].to_numpy()
     return Totals(listed[0].keys, background[:n[0]], target[:n[0]]), Totals(listed[1].keys, background[n[0]:], target[n[0]:])
 
 
 def pack_pairs(parts: int, contexts: Totals, known: Totals):
-    """Each document's word pairs and their counts; targets have negative counts."""
+    """Each document's word pairs, their counts, and how often it has their first words; targets have negative counts."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=SLICE_BYTES):
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for number, batch in zip(numbers, slices(batches, most=SLICE_BYTES)):
             pairs, doc = word_pairs(batch)
             if not len(pairs):
                 continue
@@ -123,6 +131,8 @@ def pack_pairs(parts: int, contexts: Totals, known: Totals):
             new = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (doc[1:] != doc[:-1])]))
             counts = np.diff(np.append(new, len(pairs)))
             pairs, doc = pairs[new], doc[new]
+            context = np.cumsum(np.concatenate([[False], (pairs[1:] ^ pairs[:-1]) >> np.uint64(32) > 0]) | (np.diff(doc, prepend=doc[0]) > 0))
+            around = np.bincount(context, counts)[context].astype(np.int64)
             ids = batch["doc_id"].to_numpy()[doc]
             spread = pairs >> np.uint64(32)
             listed, _ = contexts.place(spread)
@@ -132,11 +142,11 @@ def pack_pairs(parts: int, contexts: Totals, known: Totals):
             part = (spread % np.uint64(parts)).astype(np.int64)
             counts = np.where(batch["target"].to_numpy(zero_copy_only=False)[doc], -counts, counts)
             order = np.argsort(part, kind="stable")
-            part, pairs, ids, counts = part[order], pairs[order], ids[order], counts[order]
+            part, pairs, ids, counts, around = part[order], pairs[order], ids[order], counts[order], around[order]
             cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part)).tolist()
-            rows = [(part[a], pairs[a:b].tobytes(), squeeze(ids[a:b]), squeeze(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                                             names=["part", "pairs", "docs", "counts"])
+            rows = [(part[a], number, pairs[a:b].tobytes(), squeeze(ids[a:b]), squeeze(counts[a:b]), squeeze(around[a:b])) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 4))],
+                                             names=["part", "slice", "pairs", "docs", "counts", "around"])
 
     return pack
 
@@ -146,41 +156,61 @@ def add_up(contexts: Totals, known: Totals):
 
     def add(table: pa.Table) -> pa.Table:
         pairs = np.frombuffer(b"".join(x.as_py() for x in table["pairs"]), np.uint64)
-        docs, counts = (np.concatenate([unsqueeze(x.as_py()) for x in table[c]]) for c in ("docs", "counts"))
-        chosen = np.where(counts < 0, -counts, 0)
-        counts = np.abs(counts)
-        sums = []
-        for keys, listed_totals in ((pairs, known), (pairs >> np.uint64(32), contexts)):
+        docs = [unsqueeze(x.as_py()) for x in table["docs"]]
+        ends = np.cumsum([len(x) for x in docs])
+        counts, around = (np.concatenate([unsqueeze(x.as_py()) for x in table[c]]) for c in ("counts", "around"))
+        chosen, counts = counts < 0, np.abs(counts)
+        shares = []
+        for keys, own, listed_totals in ((pairs, counts, known), (pairs >> np.uint64(32), around, contexts)):
             _, code = np.unique(keys, return_inverse=True)
             listed, at = listed_totals.place(keys)
-            for own, total in ((chosen, listed_totals.target), (counts, listed_totals.background)):
-                found = np.bincount(code, own)[code]
+            for which, total in ((chosen, listed_totals.target), (True, listed_totals.background)):
+                found = np.bincount(code, counts * which)[code]
                 found[listed] = total[at]
-                sums.append(found - own)
-        target, background = sums[0] / np.maximum(sums[2], 1), sums[1] / np.maximum(sums[3], 1)
-        # What no other document has is as unlikely for one model's own part as for the other's.
-        gain = counts * np.log((1 - BLEND) * target / np.where(background > 0, background, 1) + BLEND)
-        ids, code = np.unique(docs, return_inverse=True)
-        return pa.table({"doc_id": ids, "gain": np.bincount(code, gain), "words": np.bincount(code, counts).astype(np.int64)})
+                shares.append(found - own * which)
+        target, background = shares[0] / np.maximum(shares[2], 1), shares[1] / np.maximum(shares[3], 1)
+        seen = background > 0
+        gain = np.where(seen, counts * np.log((1 - BLEND) * target / np.where(seen, background, 1) + BLEND), 0)
+        rows = []
+        for ids, a, b in zip(docs, ends - [len(x) for x in docs], ends):
+            first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+            rows.append((squeeze(ids[first]), np.add.reduceat(gain[a:b], first).tobytes(), squeeze(np.add.reduceat(counts[a:b], first))))
+        return pa.table([table["slice"], *(pa.array(c, pa.binary()) for c in zip(*rows))], names=["slice", "docs", "gains", "words"])
 
     return add
 
 
+def per_document(table: pa.Table) -> pa.Table:
+    """Gains and words of a slice's documents, summed over parts."""
+    docs, words = (np.concatenate([unsqueeze(x.as_py()) for x in table[c]]) for c in ("docs", "words"))
+    ids, code = np.unique(docs, return_inverse=True)
+    gains = np.frombuffer(b"".join(x.as_py() for x in table["gains"]))
+    return pa.table({"doc_id": ids, "gain": np.bincount(code, gains), "words": np.bincount(code, words).astype(np.int64)})
+
+
 def with_target(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """`docs` and whether each is chosen; texts that a filter of bounded size clears aren't shuffled for it."""
+    """`docs` and whether each is chosen.
+
+    Up to BROADCAST_IDS chosen ids meet the texts where these are read.  Beyond
+    that only texts that a filter of bounded size doesn't clear are shuffled.
+    """
     chosen = stored(chosen, "chosen")
+    flag = F.coalesce("target", F.lit(False)).alias("target")
+    named = chosen.withColumn("target", F.lit(True))
+    if chosen.count() <= BROADCAST_IDS:
+        return docs.join(F.broadcast(named), "doc_id", "left").select(*docs.columns, flag)
     marks, likely = marked_ids(chosen)
-    unsure = docs.join(marks, likely).select(*docs.columns).join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
-    return docs.join(marks, likely, "left_anti").withColumn("target", F.lit(False)).union(
-        unsure.select(*docs.columns, F.coalesce("target", F.lit(False)).alias("target")))
+    unsure = docs.join(marks, likely).select(*docs.columns).join(named, "doc_id", "left")
+    return stored(docs.join(marks, likely, "left_anti").withColumn("target", F.lit(False)).union(unsure.select(*docs.columns, flag)), "marked-texts")
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, least: int = FREQUENT) -> DataFrame:
     """doc_id, n_words and score (mean nats per word by which the target model predicts better).
 
     `target` holds the doc_id of the documents to resemble.  Null texts and
-    texts without words have 0 words and a null score; without any target all
-    scores are log(1/2).  Words and pairs with `least` occurrences are spread
+    texts without words have 0 words and a null score; rows with the same doc_id
+    count as one document's.  Without any target each word pair that another
+    document has gives log(1/2).  Words and pairs with `least` occurrences are spread
     over several tasks, which doesn't change scores.
     """
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
@@ -190,8 +220,9 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, least: int = FR
     contexts, known = frequent(marked, least, size)
     parts = max(1, round(size / BLOCK_BYTES))
     packed = marked.mapInArrow(pack_pairs(parts, contexts, known), PACKED)
-    gains = packed.groupBy("part").applyInArrow(add_up(contexts, known), "doc_id long, gain double, words long")
-    found = gains.groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.sum("words").alias("words"))
+    gains = packed.groupBy("part").applyInArrow(add_up(contexts, known), GAINS)
+    found = gains.groupBy("slice").applyInArrow(per_document, "doc_id long, gain double, words long")
+    found = found.groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.sum("words").alias("words"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("words", F.lit(0)).cast("long").alias("n_words"), (F.col("gain") / F.col("words")).alias("score"))
 
