@@ -14,7 +14,7 @@ from trialcart.functions.prices import price_columns
 from trialcart.models.learners import FULL, QUICK, class_weight_table
 from trialcart.models.splits import shuffle_splits as draw_shuffle_splits
 from trialcart.models.splits import stratified_folds as deal_folds
-from trialcart.models import explain
+from trialcart.models import explain, recommend
 from trialcart.operators import dedupe
 from trialcart.operators.campaigns import with_active_campaign
 from trialcart.operators.lines import category_lines as lines_of
@@ -390,5 +390,11 @@ def redeemed_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.redeemed_first_lines(retail_tables(spark, data_dir))
 
 
+def recommend_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = result_dir(spark, data_dir) + "/recommender"
+    recommend.fit_recommender(retail_tables(spark, data_dir).transactions, folder, last_week=91, seed=modelling.SEED)
+    return recommend.recommend(spark, folder)
+
+
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.audit_sources(retail_tables(spark, data_dir))

@@ -1,12 +1,10 @@
 """Coupon campaigns: who was eligible for which product, and which campaign was running.
 
 Expanding product x coupon x household and then masking the campaigns that
-were not running would build a cross product.  Here the purchases drive the
-join instead:
-each category row meets only the coupon campaigns of its own product (at
-most the size of the campaign calendar), the day interval is a filter, and
-targeting is a semi-join, so the household x product cross product is never
-built.
+were not running would build a cross product.  Here each category row meets
+the campaigns of its own product and household as two arrays, at most as long
+as the campaign calendar, so rows are neither multiplied nor joined to
+themselves.
 """
 
 from __future__ import annotations
@@ -45,24 +43,21 @@ def campaign_eligibility(product: DataFrame, coupon: DataFrame, campaign_desc: D
             .select("household_key", "PRODUCT_ID", "CAMPAIGN", "DESCRIPTION", "START_DAY", "END_DAY"))
 
 
-def active_campaign_summary(rows: DataFrame, product: DataFrame, coupon: DataFrame, campaign_desc: DataFrame,
-                            campaign_table: DataFrame, categories: str | Iterable[str]) -> DataFrame:
-    """Per ROW_ID with at least one active campaign: the lowest campaign, its type and the count."""
-    running = coupon_campaigns(coupon, product, categories).join(campaign_calendar(campaign_desc), "CAMPAIGN")
-    candidates = (rows.select("ROW_ID", "household_key", "PRODUCT_ID", "DAY")
-                  .join(running, "PRODUCT_ID")
-                  .filter(F.col("DAY").between(F.col("START_DAY"), F.col("END_DAY"))))
-    active = candidates.join(targets(campaign_table), ["household_key", "CAMPAIGN"], "left_semi")
-    return (active.groupBy("ROW_ID")
-            .agg(F.min(F.struct("CAMPAIGN", "DESCRIPTION")).alias("_low"), F.count(F.lit(1)).alias("active_count"))
-            .select("ROW_ID", F.col("_low.CAMPAIGN").alias("CAMPAIGN"), F.col("_low.DESCRIPTION").alias("DESCRIPTION"),
-                    "active_count"))
-
-
 def with_active_campaign(rows: DataFrame, product: DataFrame, coupon: DataFrame, campaign_desc: DataFrame,
                          campaign_table: DataFrame, categories: str | Iterable[str]) -> DataFrame:
-    """Attach CAMPAIGN, DESCRIPTION and active_count; rows without an active campaign stay with
-    NULL campaign and count 0.  The summary joins back on the unique ROW_ID."""
-    summary = active_campaign_summary(rows, product, coupon, campaign_desc, campaign_table, categories)
-    return (rows.join(summary, "ROW_ID", "left")
-            .withColumn("active_count", F.coalesce(F.col("active_count"), F.lit(0).cast("bigint"))))
+    """Attach CAMPAIGN, DESCRIPTION and active_count: the lowest active campaign, its type, and how many are active.
+
+    Each row meets two short arrays, its product's coupon campaigns and its
+    household's, and filters them in place.  Rows without an active campaign
+    have a NULL campaign and count 0.
+    """
+    calendar = coupon_campaigns(coupon, product, categories).join(campaign_calendar(campaign_desc), "CAMPAIGN")
+    offered = calendar.groupBy("PRODUCT_ID").agg(
+        F.sort_array(F.collect_list(F.struct("CAMPAIGN", "DESCRIPTION", "START_DAY", "END_DAY"))).alias("_offered"))
+    targeted = campaign_table.groupBy("household_key").agg(F.collect_set("CAMPAIGN").alias("_targeted"))
+    active = F.filter("_offered", lambda c: F.col("DAY").between(c["START_DAY"], c["END_DAY"])
+                      & F.array_contains("_targeted", c["CAMPAIGN"]))
+    met = rows.join(offered, "PRODUCT_ID", "left").join(targeted, "household_key", "left").withColumn("_active", active)
+    low = F.get("_active", F.lit(0))
+    return met.select(*rows.columns, low["CAMPAIGN"].alias("CAMPAIGN"), low["DESCRIPTION"].alias("DESCRIPTION"),
+                      F.coalesce(F.size("_active"), F.lit(0)).cast("bigint").alias("active_count"))

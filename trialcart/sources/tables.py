@@ -77,6 +77,12 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def write_new_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table where there is none yet, and return it read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def nan_money_to_null(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """NaN in money columns means 'not recorded'; store it as NULL."""
     return df.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in columns if c in df.columns})
@@ -98,6 +104,10 @@ class RetailTables:
             self._cache[name] = df
         return self._cache[name]
 
+    def with_transactions(self, lines: DataFrame) -> RetailTables:
+        """The same sources with other basket lines."""
+        return RetailTables(self.spark, self.data_dir, self._cache | {"transaction_data": lines})
+
     @property
     def transactions(self) -> DataFrame:
         return self["transaction_data"]
