@@ -56,6 +56,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # a worker lives on after its task, beside the next one's
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
