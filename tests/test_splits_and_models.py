@@ -116,3 +116,15 @@ def test_scoring_with_the_saved_vocabulary_matches_the_fitted_model(spark, smoke
     before = {r["ROW_ID"]: r["prediction"] for r in learners.predict(model, ctx.frame).collect()}
     after = {r["ROW_ID"]: r["prediction"] for r in modelling.score_rows(spark, smoke_dir, "tree").collect()}
     assert after == before
+
+
+def test_compared_models_share_one_stored_training_table(spark, smoke_dir, monkeypatch):
+    from trialcart import modelling
+    stored, part = [], modelling.ModelContext.part
+    monkeypatch.setattr(modelling.ModelContext, "part", lambda ctx, name: stored.append(name) or part(ctx, name))
+    monkeypatch.setattr(modelling, "COMPARED", ("tree", "tree_balanced"))
+    monkeypatch.setattr(modelling, "fit_stack", lambda ctx: learners.fit(modelling.PRESETS["tree"], ctx.train))
+    scores = modelling.compare_models(spark, smoke_dir)
+    assert {(r["model"], r["partition"]) for r in scores.collect()} == {
+        (m, p) for m in ("majority", "stratified", "tree", "tree_balanced", "stack") for p in ("train", "test")}
+    assert sorted(stored) == ["test", "train"]
