@@ -128,3 +128,16 @@ def test_compared_models_share_one_stored_training_table(spark, smoke_dir, monke
     assert {(r["model"], r["partition"]) for r in scores.collect()} == {
         (m, p) for m in ("majority", "stratified", "tree", "tree_balanced", "stack") for p in ("train", "test")}
     assert sorted(stored) == ["test", "train"]
+
+
+def test_fits_share_stored_rows_in_few_partitions(planted, spark, monkeypatch):
+    from trialcart.models import tuning
+    seen = []
+    monkeypatch.setattr(learners, "fit", lambda spec, rows, seed=7, fit=learners.fit: seen.append(rows) or fit(spec, rows, seed))
+    scattered = planted.repartition(40)
+    splits = shuffle_splits(planted.select("ROW_ID", "label"), 2, 0.1, 0)
+    curve = tuning.learning_curve(Spec("tree", {"maxDepth": 2}), scattered, splits, [0.5, 1.0]).collect()
+    assert [(r["size"], r["rows"]) for r in curve] == [(0.5, 180.0), (1.0, 360.0)]
+    stacking.out_of_fold(scattered, {"t": Spec("tree", {"maxDepth": 2})}, 2)
+    assert len(seen) == 6
+    assert all(rows.rdd.getNumPartitions() == 1 and rows.inputFiles() for rows in seen)
