@@ -2,6 +2,8 @@ from pyspark.sql import types as T
 
 from trialcart import jobs
 from trialcart.session import result_dir
+from trialcart.sources.loading import CSV_SOURCES, import_csv_sources
+from trialcart.sources.schemas import SCHEMAS
 from trialcart.sources.tables import import_csv, write_csv
 
 SCHEMA = T.StructType().add("id", "long").add("name", "string").add("price", "double")
@@ -33,3 +35,17 @@ def test_results_of_two_folders_stay_apart(spark, smoke_dir, odd_dir):
     assert jobs.category_facts(spark, odd_dir).count() > 0
     assert first.count() == rows
     assert result_dir(spark, smoke_dir) == result_dir(spark, smoke_dir + "/") != result_dir(spark, odd_dir)
+
+
+def test_tasks_share_a_large_file_of_basket_lines(spark, tmp_path):
+    for name in CSV_SOURCES:
+        rows = spark.range(2000 if name == "transaction_data" else 3).coalesce(1)
+        write_csv(rows.select(*(rows["id"].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields)), f"{tmp_path}/in/{name}.csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        report = import_csv_sources(spark, f"{tmp_path}/in", f"{tmp_path}/out").where("table_name = 'transaction_data'").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r["rows"], r["non_null"], r["distinct_values"]) for r in report} == {(2000, 2000, 2000)}
+    assert len(list((tmp_path / "out" / "transaction_data").rglob("*.parquet"))) > 3

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trialcart.operators.aggregates import one_row_join
 from trialcart.operators.dedupe import duplicate_rows
@@ -79,9 +80,15 @@ def column_fill(table: DataFrame, name: str) -> DataFrame:
 
 def import_csv_sources(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """Load the sources that arrive as headed CSV (`<csv_dir>/<name>.csv`) into tables of the same
-    names, setting aside records that don't fit; report type and fill of every column."""
-    return reduce(DataFrame.unionByName, (
-        column_fill(import_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], f"{out_dir}/{name}")[0], name) for name in CSV_SOURCES))
+    names, setting aside records that don't fit; report type and fill of every column.
+
+    Sources without texts, such as the basket lines, have no line breaks in a
+    record, so many tasks share a large file."""
+    def loaded(name: str) -> DataFrame:
+        texts = any(isinstance(f.dataType, T.StringType) for f in SCHEMAS[name].fields)
+        return import_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], f"{out_dir}/{name}", line_breaks=texts)[0]
+
+    return reduce(DataFrame.unionByName, (column_fill(loaded(name), name) for name in CSV_SOURCES))
 
 
 LOAD_TRANSACTIONS_SQL = """
