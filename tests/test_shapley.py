@@ -53,7 +53,7 @@ def test_one_feature_or_none_that_varies(spark, values):
 
 def test_attributions_are_kept_until_a_source_changes(spark, smoke_dir, tmp_path, monkeypatch):
     folder = f"{tmp_path}/sources"
-    shutil.copytree(smoke_dir, folder)
+    shutil.copytree(smoke_dir, folder, copy_function=shutil.copyfile)  # not the sources' permissions
     fits = []
 
     def one_tree(ctx):
