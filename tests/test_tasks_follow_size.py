@@ -29,3 +29,13 @@ def test_a_forest_in_parts_votes_as_one(spark, tmp_path, monkeypatch):
     for r in forests.predict_forest(parts, table, str(tmp_path / "b")).collect():
         no, yes = (sum(v[r["ROW_ID"]][k] for v in votes) for k in (0, 1))
         assert abs(r["probability"] - yes / 7) < 1e-9 and r["prediction"] == int(yes > no)
+
+
+def test_repeated_lines_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "LINES_A_TASK", 5, raising=False)
+    rows = [line(i, 1, i % 20, 3, 1, basket=9) for i in range(40)] + [line(100 + i, 2, i, 3, 1) for i in range(10)]
+    nameless = [(r[0], None, *r[2:]) for r in (line(200, 1, 5, 3, 1, basket=9), line(201, 1, 5, 3, 1, basket=9))]
+    found = dedupe.repeated_basket_lines(spark.createDataFrame(rows + nameless, SCHEMAS["transaction_data"]))
+    assert {(r["ROW_ID"], r["copies"], r["is_last"]) for r in found.collect()} == {
+        *((i, 2, i >= 20) for i in range(40)), (200, 2, False), (201, 2, True)}
+    assert found.rdd.getNumPartitions() == 52 // 5 + 1

@@ -1,33 +1,33 @@
 """Repeated basket lines: audit and collapse.
 
 A line key is (household_key, BASKET_ID, STORE_ID, DAY, TRANS_TIME,
-PRODUCT_ID) with NULL equal to NULL.  Both jobs aggregate per key first
-(combined map-side) and only the audit joins the summary back.
+PRODUCT_ID) with NULL equal to NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trialcart.operators.lines import keep_last
 from trialcart.sources.schemas import LINE_KEY
 
+LINES_A_TASK = 500_000
+
 
 def repeated_basket_lines(lines: DataFrame, key=LINE_KEY) -> DataFrame:
-    """Every member of a repeated line key, with `copies` and `is_last` (highest ROW_ID)."""
-    summary = (lines.groupBy(*key)
-               .agg(F.count(F.lit(1)).alias("copies"), F.max("ROW_ID").alias("_last_row"))
-               .filter(F.col("copies") > 1))
-    s = summary.alias("s")
-    l = lines.alias("l")
-    cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"s.{c}")) for c in key]
-    joined = l.join(s, cond, "inner")
-    return joined.select(
-        F.col("l.ROW_ID").alias("ROW_ID"), *[F.col(f"l.{c}").alias(c) for c in key],
-        F.col("l.QUANTITY").alias("QUANTITY"), F.col("l.SALES_VALUE").alias("SALES_VALUE"),
-        F.col("s.copies").alias("copies"), (F.col("l.ROW_ID") == F.col("s._last_row")).alias("is_last"),
-    )
+    """Every member of a repeated line key, with `copies` and `is_last` (highest ROW_ID).
+
+    Nearly all keys are different, so a table of their counts would be as large
+    as the lines.  Instead, the lines of a key meet in one of many partitions,
+    whose number follows the table, and are counted there in sorted order.
+    """
+    same = Window.partitionBy(*key)
+    met = (lines.select("ROW_ID", *key, "QUANTITY", "SALES_VALUE").repartition(lines.count() // LINES_A_TASK + 1, *key)
+           .withColumns({"copies": F.count(F.lit(1)).over(same), "_last_row": F.max("ROW_ID").over(same)}))
+    return met.filter(F.col("copies") > 1).select(
+        "ROW_ID", *key, "QUANTITY", "SALES_VALUE", "copies", (F.col("ROW_ID") == F.col("_last_row")).alias("is_last"))
 
 
 def dedupe_basket_lines(lines: DataFrame, key=LINE_KEY) -> DataFrame:
