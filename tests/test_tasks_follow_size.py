@@ -39,3 +39,14 @@ def test_repeated_lines_are_counted_in_parts_of_bounded_size(spark, monkeypatch)
     assert {(r["ROW_ID"], r["copies"], r["is_last"]) for r in found.collect()} == {
         *((i, 2, i >= 20) for i in range(40)), (200, 2, False), (201, 2, True)}
     assert found.rdd.getNumPartitions() == 52 // 5 + 1
+
+
+def test_a_large_campaign_is_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(campaigns, "ROWS_A_TASK", 10, raising=False)
+    product = spark.createDataFrame([(i, "YOGURT") for i in range(6)], "PRODUCT_ID long, COMMODITY_DESC string")
+    coupon = spark.createDataFrame([(1, i, 7) for i in range(6)] * 2, "COUPON_UPC long, PRODUCT_ID long, CAMPAIGN long")
+    targeted = spark.createDataFrame([(h, 7) for h in range(20)] * 2, "household_key long, CAMPAIGN long")
+    calendar = spark.createDataFrame([(7, "TypeA", 1, 9)], "CAMPAIGN long, DESCRIPTION string, START_DAY int, END_DAY int")
+    found = campaigns.campaign_eligibility(product, coupon, calendar, targeted, "YOGURT").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["household_key"], r["PRODUCT_ID"]) for r in found) == [(h, p) for h in range(20) for p in range(6)]
+    assert {r["DESCRIPTION"] for r in found} == {"TypeA"} and len({r["task"] for r in found}) > 3
