@@ -50,3 +50,14 @@ def test_a_large_campaign_is_made_by_many_tasks(spark, monkeypatch):
     found = campaigns.campaign_eligibility(product, coupon, calendar, targeted, "YOGURT").withColumn("task", F.spark_partition_id()).collect()
     assert sorted((r["household_key"], r["PRODUCT_ID"]) for r in found) == [(h, p) for h in range(20) for p in range(6)]
     assert {r["DESCRIPTION"] for r in found} == {"TypeA"} and len({r["task"] for r in found}) > 3
+
+
+def test_rows_of_splits_are_not_sent_through_the_driver(spark, monkeypatch):
+    plans, write = [], tuning.write_table
+    monkeypatch.setattr(tuning, "write_table", lambda df, *a, **b: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *a, **b))[1])
+    frame = spark.range(40).select(F.col("id").alias("ROW_ID"), (F.col("id") % 2).cast("double").alias("label"))
+    role = F.when(F.col("id") % 4 == 0, "validate").otherwise("fit").alias("role")
+    splits = spark.range(40).select(F.col("id").alias("ROW_ID"), F.lit(0).alias("split_no"), role)
+    fit_rows, val_rows = tuning.split_tables(frame, splits)[0]
+    assert (fit_rows.count(), val_rows.count()) == (30, 10)
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
