@@ -61,3 +61,10 @@ def test_rows_of_splits_are_not_sent_through_the_driver(spark, monkeypatch):
     fit_rows, val_rows = tuning.split_tables(frame, splits)[0]
     assert (fit_rows.count(), val_rows.count()) == (30, 10)
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_stream_state_is_kept_on_disk(spark, tmp_path):
+    spark.createDataFrame([line(1, 1, 10, 20, 3)], SCHEMAS["transaction_data"]).write.parquet(str(tmp_path / "in"))
+    stream_first_purchases(spark, str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+    assert "RocksDB" in open(glob(str(tmp_path / "checkpoint/offsets/0"))[0]).read()
+    assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
