@@ -3,7 +3,7 @@ from pyspark.ml.linalg import Vectors
 
 from trialcart.models.explain import coalition_values
 from trialcart.models.learners import Spec
-from trialcart.models.mixtures import stack_values
+from trialcart.models.mixtures import alike, stack_values
 from trialcart.models.stacking import fit_stack
 
 
@@ -25,3 +25,10 @@ def test_a_stack_gives_the_values_of_the_mixtures_themselves(spark, tmp_path):
     exact = values(coalition_values(lambda df: model.transform(df).select(*df.columns, "prediction"), rows, rows, masks))
     assert len(exact) == 360 and len(set(exact.values())) > 10
     assert values(stack_values(model, f"{tmp_path}/stack")(rows, rows, masks)) == exact
+
+
+def test_rows_that_reach_the_same_leaves_are_one():
+    reached = np.array([[1, 0, 1, 0, 1], [0, 1, 0, 0, 0], [1, 1, 1, 0, 1]], bool)
+    kinds, place = alike(reached)
+    assert kinds.shape == (3, 3) and (kinds[:, place] == reached).all()
+    assert alike(reached[:0])[1].tolist() == [0] * 5
