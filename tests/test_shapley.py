@@ -51,6 +51,15 @@ def test_one_feature_or_none_that_varies(spark, values):
     assert not any(v for (_, name), v in phi.items() if name != "d")
 
 
+def test_sources_are_listed_but_not_read_to_see_whether_they_changed(spark, tmp_path):
+    for name in modelling.MODEL_SOURCES:
+        (tmp_path / f"{name}.parquet").write_text("made up for the test, not a table")
+    first = modelling.stack_mark(modelling.ModelContext(spark, str(tmp_path)))
+    assert first == modelling.stack_mark(modelling.ModelContext(spark, str(tmp_path)))
+    (tmp_path / "coupon.parquet").write_text("changed")
+    assert first != modelling.stack_mark(modelling.ModelContext(spark, str(tmp_path)))
+
+
 def test_attributions_are_kept_until_a_source_changes(spark, smoke_dir, tmp_path, monkeypatch):
     folder = f"{tmp_path}/sources"
     shutil.copytree(smoke_dir, folder, copy_function=shutil.copyfile)  # not the sources' permissions
