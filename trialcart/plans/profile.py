@@ -205,33 +205,30 @@ def profile_columns(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return _in_column_order(out, columns)
 
 
-def pearson_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
-    """Pearson correlation of every pair over rows where both are non-NULL, in one pass.
-
-    Built from `covar_samp` and `var_samp` (streaming, numerically stable
-    moments); a constant column has variance exactly 0 there, and
-    `try_divide` turns the correlation into NULL instead of an error.  Columns
-    without NULLs share one variance each; a pair involving a column with
-    NULLs restricts both variances to the pair's complete rows.
+def correlated_pairs(rows: DataFrame, method: str, pairs: list[tuple[str, str, str, str]]) -> DataFrame:
+    """method, col_a, col_b and the correlation of two columns of `rows` for each of `pairs`, over the rows where both have a value.
+
+    A pair is its two names and the columns that hold its values.  Each row is
+    unpivoted into one narrow cell per pair, whose moments are combined
+    map-side: one aggregate of hundreds of moments side by side is too long for
+    Spark to compile and takes several times as long.  A column that doesn't
+    vary has variance exactly 0, for which `try_divide` gives NULL.
     """
-    nulls = frame.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns]).first()
-    full = {c for c in columns if nulls[c] == 0}
-    x = {c: F.col(c).cast("double") for c in columns}
-    aggs = [F.var_samp(x[c]).alias(f"v_{c}") for c in columns if c in full]
-    structs = []
-    for i, (a, b) in enumerate(combinations(columns, 2)):
-        if a in full and b in full:
-            aggs.append(F.covar_samp(x[a], x[b]).alias(f"p{i}_c"))
-            va, vb = F.col(f"v_{a}"), F.col(f"v_{b}")
-        else:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, x[a]), F.when(both, x[b])
-            aggs += [F.covar_samp(xa, xb).alias(f"p{i}_c"), F.var_samp(xa).alias(f"p{i}_a"),
-                     F.var_samp(xb).alias(f"p{i}_b")]
-            va, vb = F.col(f"p{i}_a"), F.col(f"p{i}_b")
-        structs.append(F.struct(F.lit("pearson").alias("method"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.try_divide(F.col(f"p{i}_c"), F.sqrt(va * vb)).alias("value")))
-    return frame.agg(*aggs).select(_long(structs).alias("_r")).select("_r.*")
+    held = sorted({c for *_, a, b in pairs for c in (a, b)})
+    places = F.array(*(F.struct(F.lit(i).alias("p"), F.lit(held.index(a)).alias("a"), F.lit(held.index(b)).alias("b"))
+                       for i, (*_, a, b) in enumerate(pairs)))
+    cells = rows.select(F.array(*(F.col(c).cast("double") for c in held)).alias("_v")).select("_v", F.explode(places).alias("_at")).select(
+        F.col("_at.p").alias("_p"), F.col("_v")[F.col("_at.a")].alias("_a"), F.col("_v")[F.col("_at.b")].alias("_b"))
+    found = cells.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()).groupBy("_p").agg(
+        F.covar_samp("_a", "_b").alias("_ab"), F.var_samp("_a").alias("_aa"), F.var_samp("_b").alias("_bb"))
+    names = rows.sparkSession.createDataFrame([(i, a, b) for i, (a, b, *_) in enumerate(pairs)], "_p int, col_a string, col_b string")
+    return names.join(F.broadcast(found), "_p", "left").select(
+        F.lit(method).alias("method"), "col_a", "col_b", F.try_divide("_ab", F.sqrt(F.col("_aa") * F.col("_bb"))).alias("value"))
+
+
+def pearson_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
+    """Pearson correlation of every pair over rows where both are non-NULL, in one pass."""
+    return correlated_pairs(frame, "pearson", [(a, b, a, b) for a, b in combinations(columns, 2)])
 
 
 def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
@@ -256,9 +253,7 @@ def spearman_pairs(frame: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     counts = values.groupBy("cell", "value").agg(F.count("*").alias("n"))
     ranks = with_rows_below(counts, "cell").select("cell", "value", (F.col("below") + (F.col("n") + 1) / 2).alias("rank"))
     wide = values.join(ranks, ["cell", "value"]).groupBy("row").agg(*(F.max(F.when(F.col("cell") == i, F.col("rank"))).alias(f"r{i}") for i in ranked.values()))
-    sums = wide.agg(*(F.var_samp(f"r{i}").alias(f"v{i}") for i in ranked.values()), *(F.covar_samp(f"r{i}", f"r{j}").alias(f"c{i}_{j}") for *_, i, j in pairs))
-    return sums.select(_long([F.struct(F.lit("spearman").alias("method"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.try_divide(
-        F.col(f"c{i}_{j}"), F.sqrt(F.col(f"v{i}") * F.col(f"v{j}"))).alias("value")) for a, b, i, j in pairs]).alias("_r")).select("_r.*")
+    return correlated_pairs(wide, "spearman", [(a, b, f"r{i}", f"r{j}") for a, b, i, j in pairs])
 
 
 def cramers_v_pairs(frame: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
@@ -309,40 +304,49 @@ def profile_interactions(frame: DataFrame, x: str = "shelf_price", y: str = "pct
 
 
 def all_distinct_and_missing(frame: DataFrame) -> DataFrame:
-    """(column, distinct, missing_share) for every column of the frame."""
-    aggs = [F.count(F.lit(1)).alias("_N")]
-    for c in frame.columns:
-        aggs += [F.count_distinct(F.col(c)).alias(f"{c}__d"), F.count(F.col(c)).alias(f"{c}__n")]
-    wide = frame.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column"), F.col(f"{c}__d").alias("distinct"),
-                        F.try_divide(F.col("_N") - F.col(f"{c}__n"), F.col("_N")).alias("missing_share"))
-               for c in frame.columns]
-    return wide.select(_long(structs).alias("_r"), "_N").select("_r.*", F.col("_N").alias("rows"))
+    """(column, distinct, missing_share, rows) for every column of the frame.
+
+    The values of columns of one type are counted together in narrow rows,
+    which combine map-side, so no row is copied whole for each column.
+    """
+    names = frame.sparkSession.createDataFrame([(c,) for c in frame.columns], "column string")
+    found = None
+    for kind in sorted({kind for _, kind in frame.dtypes}):
+        values = frame.select(_long([F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                     for c, k in frame.dtypes if k == kind]).alias("_v")).select("_v.*")
+        counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("column").agg(
+            F.count("value").alias("distinct"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("_missing"), F.sum("n").alias("rows"))
+        found = counts if found is None else found.unionByName(counts)
+    rows = F.coalesce("rows", F.lit(0))
+    return names.join(F.broadcast(found), "column", "left").select(
+        "column", F.coalesce("distinct", F.lit(0)).alias("distinct"),
+        F.try_divide(F.coalesce("_missing", F.lit(0)), rows).alias("missing_share"), rows.alias("rows"))
 
 
 def profile_alerts(frame: DataFrame, missing: float = 0.05, zeros: float = 0.5, skew: float = 20.0,
                    corr: float = 0.9) -> DataFrame:
-    """Alerts for constant, unique, mostly missing, mostly zero, skewed and highly correlated columns."""
-    general = all_distinct_and_missing(frame)
-    numeric = profile_columns(frame)
-    pearson = pearson_pairs(frame).filter(F.abs(F.col("value")) > corr)
-    sel = lambda df, alert, value: df.select("column", F.lit(alert).alias("alert") if isinstance(alert, str) else alert.alias("alert"),
-                                              value.cast("double").alias("value"))
-    parts = [
-        sel(general.filter(F.col("distinct") == 1), "constant", F.lit(1.0)),
-        sel(general.filter(F.col("distinct") == F.col("rows")), "unique", F.col("rows")),
-        sel(general.filter(F.col("missing_share") > missing), "missing", F.col("missing_share")),
-        sel(numeric.filter(F.col("zeros_share") > zeros), "zeros", F.col("zeros_share")),
-        sel(numeric.filter(F.abs(F.col("skewness")) > skew), "skewed", F.col("skewness")),
-        pearson.select(F.col("col_a").alias("column"), F.concat(F.lit("correlated:"), F.col("col_b")).alias("alert"),
-                       F.col("value")),
-        pearson.select(F.col("col_b").alias("column"), F.concat(F.lit("correlated:"), F.col("col_a")).alias("alert"),
-                       F.col("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Alerts for constant, unique, mostly missing, mostly zero, skewed and highly correlated columns.
+
+    Each table of statistics is made once and gives all alerts that it is the ground for.
+    """
+    def alerts(df: DataFrame, *found: tuple[Column, Column, Column, Column]) -> DataFrame:
+        rows = [F.struct(column.alias("column"), alert.alias("alert"), F.when(raised, value.cast("double")).alias("value"))
+                for raised, column, alert, value in found]
+        return df.select(_long(rows).alias("_a")).select("_a.*").filter(F.col("value").isNotNull())
+
+    column, value, a, b = F.col("column"), F.col("value"), F.col("col_a"), F.col("col_b")
+    distinct, rows, missing_share, zeros_share, skewness = map(F.col, ("distinct", "rows", "missing_share", "zeros_share", "skewness"))
+    general = alerts(all_distinct_and_missing(frame),
+                     (distinct == 1, column, F.lit("constant"), F.lit(1.0)),
+                     (distinct == rows, column, F.lit("unique"), rows),
+                     (missing_share > missing, column, F.lit("missing"), missing_share))
+    numeric = alerts(profile_columns(frame),
+                     (zeros_share > zeros, column, F.lit("zeros"), zeros_share),
+                     (F.abs(skewness) > skew, column, F.lit("skewed"), skewness))
+    high = F.abs(value) > corr
+    pearson = alerts(pearson_pairs(frame),
+                     (high, a, F.concat(F.lit("correlated:"), b), value), (high, b, F.concat(F.lit("correlated:"), a), value))
+    return general.unionByName(numeric).unionByName(pearson)
 
 
 def profile_report(frame: DataFrame) -> DataFrame:
